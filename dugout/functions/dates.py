@@ -28,4 +28,4 @@ def compose_date(year: Column | str, month: Column | str, day: Column | str,
     made = F.when(y.between(1, 9999), made)
     if default is None:
         return made
-    return F.coalesce(made, F.lit(default))
+    return F.coalesce(made, F.lit(default.isoformat()).cast("date"))

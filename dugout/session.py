@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  AQE coalesces small shuffle partitions,
@@ -29,9 +31,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     It is read from the SparkContext or from ``spark.checkpoint.dir``.  Jobs
-    that cut lineage or keep streaming state need it; there is no fallback to a
-    machine-local folder, because such a folder does not survive the loss of an
-    executor.
+    that cut lineage or keep streaming state need it.  Only a single-machine
+    ``local`` master, which has no executors to lose, gets a fresh temporary
+    folder when none is set; on a cluster an unset folder is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,7 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = tempfile.mkdtemp(prefix="dugout-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -89,3 +89,9 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def snapshot_root(spark: SparkSession, job: str, root: str | None = None, run_id: str | None = None) -> str:
     return f"{table_root(spark, root)}/snapshots/{job}/{run_id or new_run_id()}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
