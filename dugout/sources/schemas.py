@@ -67,3 +67,8 @@ ALL_STAGING = MLB_STAGING + NPB_STAGING + COLLEGE_STAGING
 def staging_schema(table: str) -> StructType:
     """The declared StructType of one staging table."""
     return StructType.fromDDL(STAGING_DDL[table])
+
+
+def staging_columns(table: str) -> list[str]:
+    """Column names of one staging table, in order (no Spark session needed)."""
+    return [part.strip().split()[0] for part in STAGING_DDL[table].split(",")]
