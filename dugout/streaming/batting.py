@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dugout.functions import composite_key, safe_int
-from dugout.sources.catalog import path_exists
+from dugout.sources.catalog import conform, path_exists
 from dugout.sources.schemas import staging_schema
 
 BATTER_COLUMNS = ["playerID", "yearID", "stint", "teamID", "lgID", "G", "AB", "R", "H", "B2", "B3", "HR",
                   "RBI", "SB", "CS", "BB", "SO", "IBB", "HBP", "SH", "SF", "GIDP"]
 BATTER_KEY = ["playerID", "yearID", "stint"]
+BATTERS_DDL = ", ".join(
+    [f"{c} string" if c in ("playerID", "teamID", "lgID") else f"{c} bigint" for c in BATTER_COLUMNS]
+    + ["pysID string"])
 
 
 def convert_batting(batting: DataFrame) -> DataFrame:
@@ -98,5 +101,8 @@ def batting_stream_upsert(spark: SparkSession, source: str, checkpoint: str, tab
 
 
 def read_upserted_batters(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted batters table with its columns in model order."""
-    return spark.read.parquet(table_path).select(*BATTER_COLUMNS, "pysID")
+    """The upserted batters table with its columns in model order and types.
+
+    ``yearID`` comes back from the partition folders and is cast back to bigint.
+    """
+    return conform(spark.read.parquet(table_path), BATTERS_DDL)
