@@ -2,50 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Accessor = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Rule:
     """When ``when`` holds on the current row, set each column of ``assign`` to its value.
 
-    ``when`` names columns with ``F.col``; names resolve against the row as the
-    earlier rules left it, so a rule sees their results.  A NULL test never
-    matches.
+    ``when`` receives an accessor that returns a column's current value, i.e.
+    after the earlier rules ran: ``Rule(lambda c: c("Team") == "Carp", {...})``.
+    A NULL test never matches.
     """
 
-    when: Column
+    when: Callable[[Accessor], Column]
     assign: Mapping[str, object] = field(default_factory=dict)
 
 
+def _ordered_unique(names: Sequence[str]) -> list[str]:
+    out: list[str] = []
+    for n in names:
+        if n not in out:
+            out.append(n)
+    return out
+
+
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Apply ``rules`` in order.  Later rules see and may overwrite earlier results.
+    """Apply ``rules`` in order in a single projection.  Later rules see and may overwrite earlier results.
 
-    Each rule is one projection: its test is evaluated once into a flag, then all
-    its columns are assigned from that flag together, so a rule that overwrites
-    the column it tests still assigns its other columns.  The final columns are
-    passed through a one-row ``inline`` so that filters on them stop there
-    instead of being expanded through every rule.
+    The columns the rules test or set travel through the rules as one struct
+    (in a one-element array); each rule is a ``transform`` that replaces the
+    struct when its test holds.  The expression grows linearly with the number
+    of rules, whatever columns they test and set, and all of a rule's
+    assignments read the row as the earlier rules left it, so its columns
+    change together.  The result leaves the array through ``inline``, so
+    filters on changed columns stop there instead of being expanded through
+    every rule.
     """
-    flag = "__rule_hit"
-    out = df
-    touched: list[str] = []
+    tested: list[str] = []
+
+    def record(name: str) -> Column:
+        tested.append(name)
+        return F.col(name)
+
     for rule in rules:
-        out = out.withColumn(flag, F.coalesce(rule.when, F.lit(False)))
-        out = out.withColumns({
-            c: F.when(F.col(flag), F.lit(v)).otherwise(F.col(c)) for c, v in rule.assign.items()
-        }).drop(flag)
-        touched.extend(c for c in rule.assign if c not in touched)
+        rule.when(record)
+    touched = _ordered_unique([c for rule in rules for c in rule.assign])
     if not touched:
-        return out
-    others = [c for c in out.columns if c not in touched]
-    barrier = F.inline(F.array(F.struct(*[F.col(c) for c in touched])))
-    return out.select(*others, barrier).select(*df.columns, *[c for c in touched if c not in df.columns])
+        return df
+    state_cols = _ordered_unique(touched + tested)
+    state = F.array(F.struct(*[
+        (F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in state_cols
+    ]))
 
+    def step(rule: Rule):
+        def apply(s: Column) -> Column:
+            hit = F.coalesce(rule.when(lambda name: s[name]), F.lit(False))
+            updated = s
+            for c, v in rule.assign.items():
+                updated = updated.withField(c, F.lit(v))
+            return F.when(hit, updated).otherwise(s)
+        return apply
 
-def col_eq(name: str, value: str) -> Column:
-    return F.col(name) == F.lit(value)
+    for rule in rules:
+        state = F.transform(state, step(rule))
+    result = F.transform(state, lambda s: F.struct(*[s[c].alias(c) for c in touched]))
+    others = [c for c in df.columns if c not in touched]
+    out = df.select(*others, F.inline(result))
+    return out.select(*df.columns, *[c for c in touched if c not in df.columns])

@@ -8,6 +8,8 @@ are dropped map-side and no single key becomes a hot group.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,20 @@ from dugout.functions import composite_key, safe_double, safe_int
 from dugout.sources.tables import Staging
 
 
+STAT_KEY = ["playerID", "yearID", "stint"]
+SALARY_KEY = ["playerID", "yearID", "teamID"]
+
+
+def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct rows, hash-distributed by ``key`` (a subset of the columns).
+
+    Identical rows share their key, so one exchange on the key serves both the
+    distinct and every later join or grouping on that key; the fact table's
+    joins then need no further exchange of these inputs.
+    """
+    return df.repartition(*key).distinct()
+
+
 def model_teams(teams: DataFrame) -> DataFrame:
     """Distinct team-season rows with ``tyID`` = teamID + yearID."""
     return (teams.select("teamID", "lgID", "yearID", "name", "Rank").distinct()
@@ -48,7 +64,7 @@ def model_pitchers(pitching: DataFrame) -> DataFrame:
             cols.append(safe_int(c).alias(c))
         else:
             cols.append(F.col(c))
-    return (pitching.select(*cols).distinct()
+    return (distinct_by_key(pitching.select(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
@@ -59,7 +75,7 @@ def model_batters(batting: DataFrame) -> DataFrame:
              "RBI", "SB", "CS", "BB", "SO", "IBB", "HBP", "SH", "SF", "GIDP"]
     rename = {"_2B": "B2", "_3B": "B3"}
     cols = [safe_int(c).alias(c) if c in ints else F.col(c).alias(rename.get(c, c)) for c in order]
-    return (batting.select(*cols).distinct()
+    return (distinct_by_key(batting.select(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
@@ -72,19 +88,16 @@ def model_fielders(fielding: DataFrame) -> DataFrame:
     order = ["playerID", "yearID", "stint", "teamID", "lgID", "POS", "G", "GS", "InnOuts", "PO", "A",
              "E", "DP", "WP", "SB", "CS", "ZR"]
     cols = [safe_int(c).alias(c) if c in ints else F.col(c) for c in order]
-    return (fielding.select(*cols).distinct()
+    return (distinct_by_key(fielding.select(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
 def model_salaries(salaries: DataFrame) -> DataFrame:
     """Distinct player-season-team salary rows with ``pysID`` = playerID + yearID."""
-    return (salaries.select("playerID", "yearID", "teamID", "lgID", "salary").distinct()
+    return (distinct_by_key(salaries.select("playerID", "yearID", "teamID", "lgID", "salary"), SALARY_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID")))
 
 
-STAT_KEY = ["playerID", "yearID", "stint"]
-
-
 def _prefixed(df: DataFrame, prefix: str, side: str) -> DataFrame:
     keep = [c for c in df.columns if c not in ("pysID",)]
     cols = []
@@ -108,36 +121,61 @@ def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
     ``f_``.  Salaries are left-joined on (playerID, yearID, teamID).  Batting,
     pitching and salary values repeat on each of a stint's fielding positions.
 
+    The three-way full outer join is computed as the set of keys present on
+    any side, left-joined to each side on the same key columns.  A full outer
+    join loses its partitioning (its key is a coalesce), so chaining two of
+    them would shuffle the first result again; left joins keep the key
+    partitioning, and every side is already distributed by the key.  Rows with
+    a NULL key part never match anything and are passed through on their own.
+
     Row keys: ``pysID`` = playerID + yearID + stint, ``pyspID`` = pysID +
     position (or pysID without a fielding row), ``tyID`` = teamID + yearID.
     """
     b = _prefixed(batters, "b_", "B")
     p = _prefixed(pitchers, "p_", "P")
     f = _prefixed(fielders, "f_", "F")
-    bp = b.join(p, [F.col(f"B_{k}") == F.col(f"P_{k}") for k in STAT_KEY], "full_outer")
-    bp = bp.select(
-        *[F.coalesce(F.col(f"B_{k}"), F.col(f"P_{k}")).alias(k) for k in STAT_KEY],
-        F.coalesce("B_teamID", "P_teamID").alias("BP_teamID"),
-        F.coalesce("B_lgID", "P_lgID").alias("BP_lgID"),
-        *[c for c in b.columns + p.columns if c[:2] in ("b_", "p_")],
-    )
-    bpf = bp.join(f, [F.col(k) == F.col(f"F_{k}") for k in STAT_KEY], "full_outer")
-    stats = bpf.select(
-        *[F.coalesce(F.col(k), F.col(f"F_{k}")).alias(k) for k in STAT_KEY],
-        F.coalesce("BP_teamID", "F_teamID").alias("teamID"),
-        F.coalesce("BP_lgID", "F_lgID").alias("lgID"),
-        *[c for c in bp.columns if c[:2] in ("b_", "p_")],
-        *[c for c in f.columns if c.startswith("f_")],
+    sides = [("B", b), ("P", p), ("F", f)]
+
+    def keyed(side: str, df: DataFrame, null_key: bool) -> DataFrame:
+        cond = F.lit(False)
+        for k in STAT_KEY:
+            cond = cond | F.col(f"{side}_{k}").isNull()
+        return df.filter(cond if null_key else ~cond)
+
+    keys = None
+    for side, df in sides:
+        part = keyed(side, df, False).select(*[F.col(f"{side}_{k}").alias(k) for k in STAT_KEY])
+        keys = part if keys is None else keys.unionAll(part)
+    joined = keys.distinct()
+    for side, df in sides:
+        joined = joined.join(keyed(side, df, False),
+                             [joined[k] == df[f"{side}_{k}"] for k in STAT_KEY], "left")
+    matched = joined.select(
+        *STAT_KEY,
+        F.coalesce("B_teamID", "P_teamID", "F_teamID").alias("teamID"),
+        F.coalesce("B_lgID", "P_lgID", "F_lgID").alias("lgID"),
+        *[c for _, df in sides for c in df.columns if c[:2] in ("b_", "p_", "f_")],
     )
+    # Rows with a NULL key part appear once, alone, as a full outer join leaves them.
+    lone = None
+    for side, df in sides:
+        rows = keyed(side, df, True)
+        part = rows.select(
+            *[F.col(f"{side}_{k}").alias(k) for k in STAT_KEY],
+            F.col(f"{side}_teamID").alias("teamID"), F.col(f"{side}_lgID").alias("lgID"),
+            *[(F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c)
+              for s2, d2 in sides for c, t in d2.dtypes if c[:2] in ("b_", "p_", "f_")])
+        lone = part if lone is None else lone.unionAll(part)
+    stats = matched.unionAll(lone)
     sal = salaries.select(
         F.col("playerID").alias("S_playerID"), F.col("yearID").alias("S_yearID"),
         F.col("teamID").alias("S_teamID"), "salary")
-    joined = stats.join(
+    with_salary = stats.join(
         sal,
         (stats.playerID == sal.S_playerID) & (stats.yearID == sal.S_yearID) & (stats.teamID == sal.S_teamID),
         "left").drop("S_playerID", "S_yearID", "S_teamID")
     pys = composite_key("playerID", "yearID", "stint")
-    return joined.select(
+    return with_salary.select(
         "*",
         pys.alias("pysID"),
         F.when(F.col("f_POS").isNull(), pys).otherwise(F.concat(pys, F.col("f_POS"))).alias("pyspID"),
@@ -158,31 +196,31 @@ class MlbModels:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.staging = Staging(spark, data_dir)
 
-    @property
+    @cached_property
     def teams(self) -> DataFrame:
         return model_teams(self.staging.teams)
 
-    @property
+    @cached_property
     def players(self) -> DataFrame:
         return model_players(self.staging.people)
 
-    @property
+    @cached_property
     def pitchers(self) -> DataFrame:
         return model_pitchers(self.staging.pitching)
 
-    @property
+    @cached_property
     def batters(self) -> DataFrame:
         return model_batters(self.staging.batting)
 
-    @property
+    @cached_property
     def fielders(self) -> DataFrame:
         return model_fielders(self.staging.fielding)
 
-    @property
+    @cached_property
     def salaries(self) -> DataFrame:
         return model_salaries(self.staging.salaries)
 
-    @property
+    @cached_property
     def player_stats(self) -> DataFrame:
         return player_stats(self.batters, self.pitchers, self.fielders, self.salaries)
 

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dugout.sources.schemas import STAGING_DDL
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan one staging table.  Projections and filters applied later reach the scan."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """Scan one staging table.  Projections and filters applied later reach the scan.
+
+    Staging tables are read with their declared schema, so no job is spent
+    inferring it from file footers (which, over many files, is a scan of its own).
+    """
+    reader = spark.read
+    if table in STAGING_DDL:
+        reader = reader.schema(STAGING_DDL[table])
+    return reader.parquet(table_path(data_dir, table))
 
 
 class Staging:
