@@ -95,11 +95,12 @@ def heavy_hitters(df: DataFrame, column: str, threshold: float) -> DataFrame:
 
     Counts per value are combined map-side, so even a value holding a third of
     the rows reaches the final aggregate as one partial count per task.  The
-    table's row count enters as a scalar subquery, computed once.
+    table's row count is the sum of those counts, a scalar subquery over the
+    same aggregate, so the table is scanned once.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-            .select(column, (F.col("__n") / total).alias("row_share"))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
+    return (counts.select(column, (F.col("__n") / total).alias("row_share"))
             .filter(F.col("row_share") >= threshold))
 
 

@@ -95,3 +95,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def create_table(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> str:
+    """Create ``database.table`` from ``df``; fail if the table already exists (never replaces)."""
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} already exists")
+    return publish_tables(spark, {name: df}, root=root)[name]
+
+
+def update_table(spark: SparkSession, name: str, assignments: dict, where=None,
+                 root: str | None = None) -> DataFrame:
+    """``UPDATE name SET col = expr [WHERE predicate]`` by rewriting the table.
+
+    Rows where ``where`` is false or NULL keep their values; a column the table
+    lacks is added, NULL on the rows the predicate does not select.  The new
+    version is written to a fresh folder and then swapped in, so the table can
+    be read while it is rewritten.  Several assignments read the row as it was
+    before the update.
+    """
+    current = spark.table(name)
+    cols = current.columns
+    exprs = {}
+    for column, expr in assignments.items():
+        value = expr if where is None else F.when(F.coalesce(where, F.lit(False)), expr)
+        if where is not None and column in cols:
+            value = value.otherwise(F.col(column))
+        exprs[column] = value
+    updated = current.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in cols],
+                             *[exprs[c].alias(c) for c in exprs if c not in cols])
+    publish_tables(spark, {name: updated}, root=root)
+    return spark.table(name)

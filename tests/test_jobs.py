@@ -122,3 +122,16 @@ def test_cross_league_reports_publish(spark):
                                                                              database="t_reports").collect()}
     assert set(out) == {"games_batting", "league_runs", "switcher_pairs", "switchers"}
     assert spark.table("v_switchers").count() == out["switchers"]
+
+
+def test_create_and_update_table(spark):
+    from dugout.sources.catalog import create_table, update_table
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k bigint, v string")
+    create_table(spark, "t_upd.base", df)
+    with pytest.raises(ValueError):
+        create_table(spark, "t_upd.base", df)
+    out = update_table(spark, "t_upd.base", {"v": F.lit("z"), "flag": F.lit(True)}, where=F.col("v") == "a")
+    rows = sorted(tuple(r) for r in out.collect())
+    assert rows == [(1, "z", True), (2, "b", None), (3, None, None)]
+    out = update_table(spark, "t_upd.base", {"k": F.col("k") * 10})
+    assert sorted(r.k for r in out.collect()) == [10, 20, 30]
