@@ -75,18 +75,19 @@ def audit_key(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def audit_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Audit several key columns per table, one scan per table."""
+    """Audit several key columns per table: one aggregate per table, unpivoted into one row per key."""
     parts = []
     for name, (df, keys) in tables.items():
         aggs = [F.count(F.lit(1)).alias("rows")]
         for k in keys:
             aggs += [F.count_distinct(F.col(k)).alias(f"d_{k}"), F.count_if(F.col(k).isNull()).alias(f"n_{k}")]
-        row = df.agg(*aggs)
+        args = []
         for k in keys:
-            parts.append(row.select(
-                F.lit(name).alias("table_name"), F.lit(k).alias("key_name"), "rows",
-                F.col(f"d_{k}").alias("distinct_keys"),
-                ((F.col("rows") == F.col(f"d_{k}")) & (F.col(f"n_{k}") == 0)).alias("is_key")))
+            args += [F.lit(k), F.col(f"d_{k}"), F.col(f"n_{k}")]
+        row = df.agg(*aggs).select("rows", F.stack(F.lit(len(keys)), *args).alias("key_name", "distinct_keys", "null_keys"))
+        parts.append(row.select(
+            F.lit(name).alias("table_name"), "key_name", "rows", "distinct_keys",
+            ((F.col("rows") == F.col("distinct_keys")) & (F.col("null_keys") == 0)).alias("is_key")))
     return _union(parts)
 
 

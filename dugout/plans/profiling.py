@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators.profile import approx_cardinality, audit_keys, cardinality, row_counts
-from dugout.plans.mlb_models import MlbModels
+from dugout.plans.college import MODEL_STUDENT_SQL, MODEL_TAKES_SQL, MODEL_TEACHER_SQL, MODEL_TEACHES_SQL
+from dugout.plans.mlb_models import (
+    MODEL_BATTERS_SQL, MODEL_FIELDERS_SQL, MODEL_PITCHERS_SQL, MODEL_PLAYERS_SQL, MODEL_SALARIES_SQL,
+    MODEL_TEAMS_SQL, MlbModels,
+)
 from dugout.sources.schemas import ALL_STAGING
 from dugout.sources.tables import Staging
 
@@ -57,3 +61,30 @@ PROFILE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 PROFILE_CARDINALITY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM {t}"
     for t, cols in CARDINALITY_COLUMNS.items() for c in cols)
+
+
+def _audit_sql(table: str, key: str, model_sql: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{key}' AS key_name, count(*) AS rows, "
+            f"count(DISTINCT {key}) AS distinct_keys, "
+            f"count(*) = count(DISTINCT {key}) AND count(*) FILTER (WHERE {key} IS NULL) = 0 AS is_key "
+            f"FROM ({model_sql})")
+
+
+AUDIT_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join([
+    _audit_sql("teams", "tyID", MODEL_TEAMS_SQL),
+    _audit_sql("players", "playerID", MODEL_PLAYERS_SQL),
+    _audit_sql("pitchers", "playerID", MODEL_PITCHERS_SQL),
+    _audit_sql("pitchers", "pysID", MODEL_PITCHERS_SQL),
+    _audit_sql("batters", "pysID", MODEL_BATTERS_SQL),
+    _audit_sql("fielders", "pysID", MODEL_FIELDERS_SQL),
+    _audit_sql("salaries", "playerID", MODEL_SALARIES_SQL),
+    _audit_sql("salaries", "pysID", MODEL_SALARIES_SQL),
+])
+MLB_MODEL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM ({sql})"
+    for t, sql in [("teams", MODEL_TEAMS_SQL), ("players", MODEL_PLAYERS_SQL), ("pitchers", MODEL_PITCHERS_SQL),
+                   ("batters", MODEL_BATTERS_SQL), ("fielders", MODEL_FIELDERS_SQL), ("salaries", MODEL_SALARIES_SQL)])
+COLLEGE_MODEL_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM ({sql})"
+    for t, sql in [("student", MODEL_STUDENT_SQL), ("teacher", MODEL_TEACHER_SQL), ("takes", MODEL_TAKES_SQL),
+                   ("teaches", MODEL_TEACHES_SQL)])

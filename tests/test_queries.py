@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from dugout.plans import analysis, college, cross_league, mlb_models, model_queries, npb, profiling, staging_queries
+from dugout.plans import (
+    analysis, college, cross_league, jobs, mlb_models, model_queries, npb, profiling, staging_queries,
+)
 from helpers import assert_same_rows, data_root, duck_connection, duck_rows, spark_rows
 
 CASES = [
@@ -46,6 +48,9 @@ CASES = [
     (profiling.profile_row_counts, profiling.PROFILE_ROW_COUNTS_SQL),
     (profiling.profile_cardinality, profiling.PROFILE_CARDINALITY_SQL),
     (npb.npb_key_audit, npb.NPB_KEY_AUDIT_SQL),
+    (profiling.audit_primary_keys, profiling.AUDIT_PRIMARY_KEYS_SQL),
+    (jobs.mlb_model_build, profiling.MLB_MODEL_BUILD_SQL),
+    (college.college_model_build, profiling.COLLEGE_MODEL_BUILD_SQL),
     (analysis.frequent_fielding_players, analysis.FREQUENT_FIELDING_PLAYERS_SQL),
 ]
 # These reference queries take the names of a playerID from any of its rows;
