@@ -32,3 +32,19 @@ def safe_double(c: Column | str) -> Column:
     """Decimal text to double; NULL for '', '-' and other text."""
     text = F.trim(_col(c).cast("string"))
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).cast("double")
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def safe_int_sql(name: str) -> str:
+    """SQL text of ``safe_int`` over column ``name`` (for building wide projections in one call)."""
+    c = quote_name(name)
+    return f"CAST(CASE WHEN trim({c}) RLIKE '{INTEGER_PATTERN}' THEN try_cast(trim({c}) AS BIGINT) END AS BIGINT)"
+
+
+def safe_double_sql(name: str) -> str:
+    """SQL text of ``safe_double`` over column ``name``."""
+    c = quote_name(name)
+    return f"CAST(CASE WHEN trim({c}) RLIKE '{DECIMAL_PATTERN}' THEN try_cast(trim({c}) AS DOUBLE) END AS DOUBLE)"

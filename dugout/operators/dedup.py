@@ -1,16 +1,29 @@
-"""Row numbering and one-row-per-key selection."""
+"""Row numbering and one-row-per-key selection.
+
+Window specifications are written as SQL text, so a window over many columns
+is built with one call instead of one per column.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _total_order(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> list:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _order_sql(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> str:
     rest = [c for c in df.columns if c not in keys] if order is None else list(order)
-    return [F.col(c).asc_nulls_first() for c in rest]
+    return ", ".join(f"{_q(c)} ASC NULLS FIRST" for c in rest) or "1"
+
+
+def _row_number_sql(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> str:
+    part = ", ".join(_q(k) for k in keys)
+    return f"row_number() OVER (PARTITION BY {part} ORDER BY {_order_sql(df, keys, order)})"
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], name: str = "index",
@@ -20,8 +33,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], name: str = "index",
     Rows are numbered in the order of the other columns (NULLs first), so the
     numbering is deterministic up to identical rows.
     """
-    w = Window.partitionBy(*keys).orderBy(*_total_order(df, keys, order))
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    return df.selectExpr("*", f"CAST({_row_number_sql(df, keys, order)} AS BIGINT) AS {_q(name)}")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
@@ -31,8 +43,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
     shuffle, so each map task sends at most one row per key and a hot key does
     not pile up in one reducer.
     """
-    w = Window.partitionBy(*keys).orderBy(*_total_order(df, keys, order))
-    return (df.withColumn("__rn", F.row_number().over(w))
+    return (df.selectExpr("*", f"{_row_number_sql(df, keys, order)} AS __rn")
               .filter(F.col("__rn") == 1)
               .drop("__rn"))
 
@@ -49,14 +60,16 @@ def number_rows_spread(df: DataFrame, keys: Sequence[str], name: str = "index",
     numbers; identical rows are interchangeable.
     """
     cols = df.columns
-    b = df.withColumn("__bucket", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread)))
+    all_cols = ", ".join(_q(c) for c in cols)
+    key_cols = ", ".join(_q(k) for k in keys)
+    b = df.selectExpr("*", f"pmod(xxhash64({all_cols}), {int(spread)}) AS __bucket")
     sizes = b.groupBy(*keys, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__bucket").alias("__o_bucket"),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(*keys, "__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    local = b.withColumn("__rn", F.row_number().over(within))
+    offsets = sizes.selectExpr(
+        *[f"{_q(k)} AS {_q('__o_' + k)}" for k in keys], "__bucket AS __o_bucket",
+        f"coalesce(sum(__n) OVER (PARTITION BY {key_cols} ORDER BY __bucket "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset")
+    local = b.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {key_cols}, __bucket ORDER BY {_order_sql(df, [], None)}) AS __rn")
     cond = [F.col(k).eqNullSafe(F.col(f"__o_{k}")) for k in keys] + [F.col("__bucket") == F.col("__o_bucket")]
     joined = local.join(offsets, cond, "inner")
-    return joined.select(*cols, (F.col("__offset") + F.col("__rn")).cast("bigint").alias(name))
+    return joined.selectExpr(*[_q(c) for c in cols], f"CAST(__offset + __rn AS BIGINT) AS {_q(name)}")

@@ -75,3 +75,61 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     others = [c for c in df.columns if c not in touched]
     out = df.select(*others, F.inline(result))
     return out.select(*df.columns, *[c for c in touched if c not in df.columns])
+
+
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+@dataclass(frozen=True)
+class MatchRule:
+    """A rule given as data: when every tested column holds one of its listed values, set ``assign``.
+
+    ``tests`` maps a column to the values that match it (exact, case-sensitive;
+    NULL never matches).  ``assign`` maps columns to new values.
+    """
+
+    tests: Mapping[str, Sequence[object]]
+    assign: Mapping[str, object]
+
+
+def apply_match_rules(df: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
+    """Apply data-driven rules in order, like ``apply_rules``, as one SQL expression.
+
+    The rules become one ``transform`` per rule over a one-element array of the
+    tested and set columns, written as SQL text so the whole cascade is built
+    with a single call, however many rules there are.
+    """
+    touched = _ordered_unique([c for r in rules for c in r.assign])
+    if not touched:
+        return df
+    state_cols = _ordered_unique(touched + [c for r in rules for c in r.tests])
+    types = dict(df.dtypes)
+
+    def typed(c: str, value: object) -> str:
+        return f"CAST({_sql_literal(value)} AS {types.get(c, 'string')})"
+
+    def struct(values: Mapping[str, str]) -> str:
+        return "named_struct(" + ", ".join(f"'{c}', {values[c]}" for c in state_cols) + ")"
+
+    state = "array(" + struct({c: (_quote(c) if c in types else "CAST(NULL AS string)") for c in state_cols}) + ")"
+    for rule in rules:
+        test = " AND ".join(
+            f"s.{_quote(c)} IN ({', '.join(typed(c, v) for v in values)})" for c, values in rule.tests.items())
+        new = {c: (typed(c, rule.assign[c]) if c in rule.assign else f"s.{_quote(c)}") for c in state_cols}
+        state = f"transform({state}, s -> CASE WHEN {test} THEN {struct(new)} ELSE s END)"
+    result = f"inline(transform({state}, s -> named_struct(" + ", ".join(
+        f"'{c}', s.{_quote(c)}" for c in touched) + ")))"
+    others = [_quote(c) for c in df.columns if c not in touched]
+    out = df.selectExpr(*others, result)
+    return out.select(*df.columns, *[c for c in touched if c not in df.columns])

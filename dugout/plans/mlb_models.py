@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.functions import composite_key, safe_double, safe_int
+from dugout.functions import composite_key
+from dugout.functions.casts import quote_name, safe_double_sql, safe_int_sql
 from dugout.sources.tables import Staging
 
 
@@ -56,15 +57,9 @@ def model_pitchers(pitching: DataFrame) -> DataFrame:
     order = ["playerID", "yearID", "stint", "teamID", "lgID", "W", "L", "G", "GS", "CG", "SHO", "SV",
              "IPouts", "H", "ER", "HR", "BB", "SO", "BAOpp", "ERA", "IBB", "WP", "HBP", "BK", "BFP",
              "R", "GF", "SH", "SF", "GIDP"]
-    cols = []
-    for c in order:
-        if c == "BAOpp":
-            cols.append(safe_double(c).alias(c))
-        elif c in ints:
-            cols.append(safe_int(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    return (distinct_by_key(pitching.select(*cols), STAT_KEY)
+    cols = [f"{safe_double_sql(c)} AS {c}" if c == "BAOpp" else f"{safe_int_sql(c)} AS {c}" if c in ints else c
+            for c in order]
+    return (distinct_by_key(pitching.selectExpr(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
@@ -74,8 +69,8 @@ def model_batters(batting: DataFrame) -> DataFrame:
     order = ["playerID", "yearID", "stint", "teamID", "lgID", "G", "AB", "R", "H", "_2B", "_3B", "HR",
              "RBI", "SB", "CS", "BB", "SO", "IBB", "HBP", "SH", "SF", "GIDP"]
     rename = {"_2B": "B2", "_3B": "B3"}
-    cols = [safe_int(c).alias(c) if c in ints else F.col(c).alias(rename.get(c, c)) for c in order]
-    return (distinct_by_key(batting.select(*cols), STAT_KEY)
+    cols = [f"{safe_int_sql(c)} AS {c}" if c in ints else f"{c} AS {rename.get(c, c)}" for c in order]
+    return (distinct_by_key(batting.selectExpr(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
@@ -87,8 +82,8 @@ def model_fielders(fielding: DataFrame) -> DataFrame:
     ints = {"WP", "ZR"}
     order = ["playerID", "yearID", "stint", "teamID", "lgID", "POS", "G", "GS", "InnOuts", "PO", "A",
              "E", "DP", "WP", "SB", "CS", "ZR"]
-    cols = [safe_int(c).alias(c) if c in ints else F.col(c) for c in order]
-    return (distinct_by_key(fielding.select(*cols), STAT_KEY)
+    cols = [f"{safe_int_sql(c)} AS {c}" if c in ints else c for c in order]
+    return (distinct_by_key(fielding.selectExpr(*cols), STAT_KEY)
             .withColumn("pysID", composite_key("playerID", "yearID", "stint")))
 
 
@@ -99,16 +94,12 @@ def model_salaries(salaries: DataFrame) -> DataFrame:
 
 
 def _prefixed(df: DataFrame, prefix: str, side: str) -> DataFrame:
-    keep = [c for c in df.columns if c not in ("pysID",)]
-    cols = []
-    for c in keep:
-        if c in STAT_KEY:
-            cols.append(F.col(c).alias(f"{side}_{c}"))
-        elif c in ("teamID", "lgID"):
-            cols.append(F.col(c).alias(f"{side}_{c}"))
-        else:
-            cols.append(F.col(c).alias(f"{prefix}{c}"))
-    return df.select(*cols)
+    """Key columns keep their names, teamID/lgID become ``<side>_teamID``, the rest get ``prefix``."""
+    keep = [c for c in df.columns if c != "pysID"]
+    cols = [c if c in STAT_KEY else
+            f"{quote_name(c)} AS {quote_name(side + '_' + c if c in ('teamID', 'lgID') else prefix + c)}"
+            for c in keep]
+    return df.selectExpr(*cols)
 
 
 def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
@@ -131,56 +122,35 @@ def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
     Row keys: ``pysID`` = playerID + yearID + stint, ``pyspID`` = pysID +
     position (or pysID without a fielding row), ``tyID`` = teamID + yearID.
     """
-    b = _prefixed(batters, "b_", "B")
-    p = _prefixed(pitchers, "p_", "P")
-    f = _prefixed(fielders, "f_", "F")
-    sides = [("B", b), ("P", p), ("F", f)]
-
-    def keyed(side: str, df: DataFrame, null_key: bool) -> DataFrame:
-        cond = F.lit(False)
-        for k in STAT_KEY:
-            cond = cond | F.col(f"{side}_{k}").isNull()
-        return df.filter(cond if null_key else ~cond)
+    sides = [("B", _prefixed(batters, "b_", "B")), ("P", _prefixed(pitchers, "p_", "P")),
+             ("F", _prefixed(fielders, "f_", "F"))]
+    null_key = " OR ".join(f"{k} IS NULL" for k in STAT_KEY)
+    values = [(c, t) for _, df in sides for c, t in df.dtypes if c[:2] in ("b_", "p_", "f_")]
 
     keys = None
-    for side, df in sides:
-        part = keyed(side, df, False).select(*[F.col(f"{side}_{k}").alias(k) for k in STAT_KEY])
+    for _, df in sides:
+        part = df.filter(f"NOT ({null_key})").select(*STAT_KEY)
         keys = part if keys is None else keys.unionAll(part)
     joined = keys.distinct()
-    for side, df in sides:
-        joined = joined.join(keyed(side, df, False),
-                             [joined[k] == df[f"{side}_{k}"] for k in STAT_KEY], "left")
-    matched = joined.select(
-        *STAT_KEY,
-        F.coalesce("B_teamID", "P_teamID", "F_teamID").alias("teamID"),
-        F.coalesce("B_lgID", "P_lgID", "F_lgID").alias("lgID"),
-        *[c for _, df in sides for c in df.columns if c[:2] in ("b_", "p_", "f_")],
-    )
+    for _, df in sides:
+        joined = joined.join(df.filter(f"NOT ({null_key})"), STAT_KEY, "left")
+    matched = joined.selectExpr(
+        *STAT_KEY, "coalesce(B_teamID, P_teamID, F_teamID) AS teamID", "coalesce(B_lgID, P_lgID, F_lgID) AS lgID",
+        *[c for c, _ in values])
     # Rows with a NULL key part appear once, alone, as a full outer join leaves them.
-    lone = None
+    stats = matched
     for side, df in sides:
-        rows = keyed(side, df, True)
-        part = rows.select(
-            *[F.col(f"{side}_{k}").alias(k) for k in STAT_KEY],
-            F.col(f"{side}_teamID").alias("teamID"), F.col(f"{side}_lgID").alias("lgID"),
-            *[(F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c)
-              for s2, d2 in sides for c, t in d2.dtypes if c[:2] in ("b_", "p_", "f_")])
-        lone = part if lone is None else lone.unionAll(part)
-    stats = matched.unionAll(lone)
-    sal = salaries.select(
-        F.col("playerID").alias("S_playerID"), F.col("yearID").alias("S_yearID"),
-        F.col("teamID").alias("S_teamID"), "salary")
-    with_salary = stats.join(
-        sal,
-        (stats.playerID == sal.S_playerID) & (stats.yearID == sal.S_yearID) & (stats.teamID == sal.S_teamID),
-        "left").drop("S_playerID", "S_yearID", "S_teamID")
-    pys = composite_key("playerID", "yearID", "stint")
-    return with_salary.select(
-        "*",
-        pys.alias("pysID"),
-        F.when(F.col("f_POS").isNull(), pys).otherwise(F.concat(pys, F.col("f_POS"))).alias("pyspID"),
-        composite_key("teamID", "yearID").alias("tyID"),
-    )
+        own = set(df.columns)
+        stats = stats.unionAll(df.filter(null_key).selectExpr(
+            *STAT_KEY, f"{side}_teamID AS teamID", f"{side}_lgID AS lgID",
+            *[c if c in own else f"CAST(NULL AS {t}) AS {c}" for c, t in values]))
+    sal = salaries.selectExpr("playerID", "yearID", "teamID", "salary")
+    pys = "concat(playerID, CAST(yearID AS STRING), CAST(stint AS STRING))"
+    return stats.join(sal, SALARY_KEY, "left").selectExpr(
+        *STAT_KEY, "teamID", "lgID", *[c for c, _ in values], "salary",
+        f"{pys} AS pysID",
+        f"CASE WHEN f_POS IS NULL THEN {pys} ELSE concat({pys}, f_POS) END AS pyspID",
+        "concat(teamID, CAST(yearID AS STRING)) AS tyID")
 
 
 # Columns of player_stats_all that the queries and reports use, in table order.

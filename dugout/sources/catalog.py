@@ -42,8 +42,23 @@ def table_root(spark: SparkSession, root: str | None) -> str:
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the declared columns in order, each cast to its declared type."""
-    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
+    fields = _ddl_fields(schema) if isinstance(schema, str) else [(f.name, f.dataType.simpleString())
+                                                                   for f in schema.fields]
+    current = dict(df.dtypes)
+    exprs = []
+    for name, dtype in fields:
+        q = "`" + name.replace("`", "``") + "`"
+        exprs.append(q if current.get(name) == dtype else f"CAST({q} AS {dtype}) AS {q}")
+    return df.selectExpr(*exprs)
+
+
+def _ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat DDL string such as ``"a string, b bigint"``."""
+    out = []
+    for part in ddl.split(","):
+        name, dtype = part.strip().split(None, 1)
+        out.append((name.strip("`"), dtype.strip().lower()))
+    return out
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,

@@ -12,7 +12,7 @@ from dugout.operators.profile import (
 from dugout.operators.regression import least_squares
 from dugout.operators.setops import union_aligned, union_tagged, unpivot_groups
 from dugout.plans.npb import team_rules
-from dugout.operators.rules import apply_rules
+from dugout.operators.rules import Rule, apply_match_rules, apply_rules
 
 
 def test_team_rules_cases(spark):
@@ -20,7 +20,7 @@ def test_team_rules_cases(spark):
             ("Buffaloes", "Kintetsu", "X", None), ("Whales", None, "X", None), ("Giants", None, "X", "P"),
             ("Blue Wave", "Orix", None, None), ("Giants", "Yomiuri", None, None)]
     df = spark.createDataFrame(rows, "Team string, City string, TeamID string, LG string")
-    got = [tuple(r) for r in apply_rules(df, team_rules()).collect()]
+    got = [tuple(r) for r in apply_match_rules(df, team_rules()).collect()]
     assert got == [("Swallows", "Tokyo", "TS", "C"), ("Marines", "Chiba", "CM", "P"),
                    ("Buffaloes", "Osaka", "OB", "P"), ("Whales", "Yokohama", "YW", None),
                    ("Giants", None, "X", "P"), ("Blue Wave", "Kobe", "KBW", "P"), ("Giants", "Yomiuri", "YG", "C")]
@@ -28,7 +28,7 @@ def test_team_rules_cases(spark):
 
 def test_rules_plan_stays_small(spark):
     df = spark.createDataFrame([("Carp", "x", "y", "z", 1)], "Team string, City string, TeamID string, LG string, n int")
-    out = apply_rules(df, team_rules()).filter(F.col("TeamID") == "HC")
+    out = apply_match_rules(df, team_rules()).filter(F.col("TeamID") == "HC")
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert len(plan) < 40000
     assert out.count() == 1
@@ -172,3 +172,14 @@ def test_least_squares_matches_numpy(spark):
     expected, *_ = np.linalg.lstsq(np.column_stack([np.ones(500), x]), y, rcond=None)
     assert n == 500
     assert np.allclose([c for _, c in terms], expected, rtol=1e-6, atol=1e-6)
+
+
+def test_column_rules_see_earlier_results(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    rules = [
+        Rule(lambda c: c("k") == "a", {"k": "b", "tag": "first"}),
+        Rule(lambda c: c("k") == "b", {"tag": "second"}),
+        Rule(lambda c: c("n") > 2, {"k": "z"}),
+    ]
+    got = sorted(tuple(r) for r in apply_rules(df, rules).collect())
+    assert got == [("b", 1, "second"), ("b", 2, "second"), ("z", 3, None)]
