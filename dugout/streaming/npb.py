@@ -34,7 +34,7 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 def npb_stream_ingest(spark: SparkSession, source: str, checkpoint: str, table_path: str,
                       trigger: dict | None = None, files_per_trigger: int | None = None,
-                      spread: int = 64) -> StreamingQuery:
+                      spread: int | None = None) -> StreamingQuery:
     """Ingest arriving ``npb_batters`` files into the cleaned table at ``table_path``."""
     reader = spark.readStream.schema(staging_schema("npb_batters"))
     if files_per_trigger:

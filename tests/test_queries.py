@@ -42,6 +42,7 @@ CASES = [
     (model_queries.career_strikeouts, model_queries.CAREER_STRIKEOUTS_SQL),
     (model_queries.salary_by_year, model_queries.SALARY_BY_YEAR_SQL),
     (model_queries.runs_by_player, model_queries.RUNS_BY_PLAYER_SQL),
+    (model_queries.team_season_payroll, model_queries.TEAM_SEASON_PAYROLL_SQL),
     (cross_league.cross_top_teams, cross_league.CROSS_TOP_TEAMS_SQL),
     (cross_league.cross_same_steals, cross_league.CROSS_SAME_STEALS_SQL),
     (cross_league.report_league_runs, cross_league.REPORT_LEAGUE_RUNS_SQL),
