@@ -45,10 +45,11 @@ def team_runs_stream(spark: SparkSession, source: str, checkpoint: str, output:
 
     A row identical (after conversion) to any earlier row is ignored, however
     late it comes; the de-duplication state lives in the checkpoint.  Groups of
-    earlier seasons are updated when their rows arrive late.  The result is
-    rewritten to ``output`` after each micro-batch (it has one row per
-    team-season, so it stays small); rewriting is idempotent, so a batch
-    replayed after a restart gives the same table.
+    earlier seasons are updated when their rows arrive late.  After each
+    micro-batch the complete result (one row per team-season, so it stays
+    small) is written to its own ``batch=<id>`` partition of ``output``; a batch
+    replayed after a restart rewrites only its own partition with the same
+    rows.  ``read_team_runs`` returns the latest complete result.
     """
     rows = convert_batting(read_batting_stream(spark, source, files_per_trigger)).dropDuplicates()
     totals = rows.groupBy("yearID", "teamID").agg(
@@ -58,13 +59,22 @@ def team_runs_stream(spark: SparkSession, source: str, checkpoint: str, output:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        (batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(output))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
+def read_team_runs(spark: SparkSession, output: str) -> DataFrame:
+    """The latest complete result written by ``team_runs_stream``."""
+    runs = spark.read.parquet(output)
+    latest = runs.agg(F.max("batch").alias("batch"))
+    return runs.join(latest, "batch").select("yearID", "teamID", "batting_rows", "total_runs", "average_runs")
+
+
 def batting_stream_upsert(spark: SparkSession, source: str, checkpoint: str, table_path: str,
                           trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the batters table at ``table_path`` current: one row per (playerID, yearID, stint).

@@ -39,7 +39,7 @@ def test_staging_load_replaces_and_fails_whole(spark, tmp_dir):
     assert counts == {"salaries": 3}
     rows = sorted(tuple(r) for r in spark.table("t_staging.salaries").collect())
     assert rows[-1] == (2017, "HOU", " NA ", "p2", None)
-    # A second run on a malformed file fails and leaves the loaded table as it was.
+    # A second run on a malformed file (made up for the test) fails and leaves the loaded table as it was.
     bad = os.path.join(tmp_dir, "bad.csv")
     write_text(bad, "yearID,teamID,lgID,playerID,salary\n2016,TEX,AL,p1,notanumber\n")
     people = os.path.join(tmp_dir, "people.csv")
@@ -52,6 +52,7 @@ def test_staging_load_replaces_and_fails_whole(spark, tmp_dir):
 
 
 def test_header_mismatch_fails(spark, tmp_dir):
+    # A made-up export whose header does not match the declared columns.
     path = os.path.join(tmp_dir, "classes.csv")
     write_text(path, "tid,teacher,dept,cno\nT1,I,CS,C1\n")
     with pytest.raises(ValueError):

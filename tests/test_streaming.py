@@ -1,4 +1,7 @@
-"""Streaming jobs fed file by file, restarted from their checkpoint after every file."""
+"""Streaming jobs fed file by file, restarted from their checkpoint after every file.
+
+All rows here are made up for the tests.
+"""
 
 import os
 from collections import Counter
@@ -37,7 +40,7 @@ def test_team_runs_stream_ignores_repeats_and_updates_late_seasons(spark, tmp_di
     feed(spark, tmp_dir, [b1, b2, b3], "batting",
          lambda src: batting.team_runs_stream(spark, src, ckpt, out))
     got = {(r.yearID, r.teamID): (r.batting_rows, r.total_runs, r.average_runs)
-           for r in spark.read.parquet(out).collect()}
+           for r in batting.read_team_runs(spark, out).collect()}
     assert got == {(2001, "DET"): (4, 17, 17 / 3), (2002, None): (1, 3, 3.0), (2002, "HOU"): (1, 4, 4.0)}
 
 
