@@ -62,6 +62,34 @@ def winning_teams(spark: SparkSession, data_dir: str, attendance: int = 1000000)
             .select("name", "HR", "yearID"))
 
 
+# Games-by-position columns of appearances and the position each one counts.
+POSITION_GAMES = [
+    ("G_p", "P"), ("G_c", "C"), ("G_1b", "1B"), ("G_2b", "2B"), ("G_3b", "3B"), ("G_ss", "SS"),
+    ("G_lf", "LF"), ("G_cf", "CF"), ("G_rf", "RF"), ("G_dh", "DH"),
+]
+
+
+def appearances_position_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games played at each position per season and the position's share of that season's position games.
+
+    One two-phase aggregate per season sums all position columns in a single
+    pass; ``stack`` then turns the sums into one row per position.  NULL
+    counts (often for DH) are skipped.  Outfield games are counted by field
+    (LF, CF, RF), not again as OF.
+    """
+    sums = read_table(spark, data_dir, "appearances").groupBy("yearID").agg(
+        *[F.sum(c).alias(pos) for c, pos in POSITION_GAMES])
+    total = sum((F.coalesce(F.col(f"`{pos}`"), F.lit(0)) for _, pos in POSITION_GAMES), F.lit(0))
+    args = []
+    for _, pos in POSITION_GAMES:
+        args += [F.lit(pos), F.col(f"`{pos}`")]
+    rows = sums.select("yearID", total.alias("__total"),
+                       F.stack(F.lit(len(POSITION_GAMES)), *args).alias("position", "games"))
+    return (rows.select("yearID", "position", "games",
+                        F.when(F.col("__total") > 0, F.col("games") / F.col("__total")).alias("share"))
+            .orderBy("yearID", "position"))
+
+
 # Reference SQL (DuckDB over the staging tables).
 DEATHS_IN_STATE_SQL = """
 SELECT birthCity, deathCity, playerID FROM people
@@ -77,3 +105,9 @@ POSITION_ERRORS_SQL = "SELECT * FROM fielding WHERE POS = '1B' ORDER BY E DESC N
 WINNING_TEAMS_SQL = """
 SELECT name, HR, yearID FROM teams WHERE W > L AND attendance > 1000000 ORDER BY attendance DESC
 """
+APPEARANCES_POSITION_MIX_SQL = "WITH sums AS (SELECT yearID, " + ", ".join(
+    f"CAST(sum({c}) AS BIGINT) AS \"{pos}\"" for c, pos in POSITION_GAMES) + """ FROM appearances GROUP BY yearID),
+tot AS (SELECT *, """ + " + ".join(f"coalesce(\"{pos}\", 0)" for _, pos in POSITION_GAMES) + """ AS total FROM sums)
+""" + "\nUNION ALL\n".join(
+    f"SELECT yearID, '{pos}' AS position, \"{pos}\" AS games, "
+    f"CASE WHEN total > 0 THEN \"{pos}\" / total END AS share FROM tot" for _, pos in POSITION_GAMES)

@@ -17,6 +17,7 @@ CASES = [
     (staging_queries.league_home_runs, staging_queries.LEAGUE_HOME_RUNS_SQL),
     (staging_queries.position_errors, staging_queries.POSITION_ERRORS_SQL),
     (staging_queries.winning_teams, staging_queries.WINNING_TEAMS_SQL),
+    (staging_queries.appearances_position_mix, staging_queries.APPEARANCES_POSITION_MIX_SQL),
     (mlb_models.teams_model, mlb_models.MODEL_TEAMS_SQL),
     (mlb_models.players_model, mlb_models.MODEL_PLAYERS_SQL),
     (mlb_models.pitchers_model, mlb_models.MODEL_PITCHERS_SQL),
