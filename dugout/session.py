@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     # checkpoint records its provider, so set this before a stream first runs.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Jobs checkpoint intermediate results to cut lineage; remove those files
+    # once the checkpointed data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -2,10 +2,14 @@
 
 Each micro-batch is typed, numbered within each Year after the rows already
 stored for that Year, keyed, standardized and written into its own
-``batch=<id>`` partitions.  Numbering continues from the stored maximum of
-earlier batches only, so a batch replayed after a restart overwrites its own
-partitions with the same rows: nothing is lost or duplicated, and every Year
-stays numbered 1..n without gaps even when its rows arrive late.
+``batch=<id>`` partition.  Alongside, the batch writes its row count per Year
+to ``_year_counts/batch=<id>`` inside the table folder (hidden from readers of
+the table by the leading underscore).  A batch's offsets are the sums of those
+counts over earlier batches only: a small table of seasons x batches, so a
+long-running stream never rescans its rows.  A batch replayed after a restart
+overwrites its own partitions with the same rows: nothing is lost or
+duplicated, and every Year stays numbered 1..n without gaps even when its rows
+arrive late.
 """
 
 from __future__ import annotations
@@ -41,15 +45,15 @@ def npb_stream_ingest(spark: SparkSession, source: str, checkpoint: str, table_p
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     arriving = reader.parquet(source)
 
+    counts_path = f"{table_path.rstrip('/')}/_year_counts"
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         typed = _typed(batch).checkpoint()
         numbered = number_rows_spread(typed, ["Year"], "__local", spread=spread)
-        if path_exists(spark, table_path):
-            years = typed.select("Year").distinct()
-            stored = (spark.read.parquet(table_path).filter(F.col("batch") < batch_id)
-                      .join(years, "Year", "left_semi")
-                      .groupBy("Year").agg(F.max("index").alias("__offset")))
-            numbered = numbered.join(stored, "Year", "left")
+        if path_exists(spark, counts_path):
+            earlier = (spark.read.parquet(counts_path).filter(F.col("batch") < batch_id)
+                       .groupBy("Year").agg(F.sum("rows").alias("__offset")))
+            numbered = numbered.join(earlier, "Year", "left")
         else:
             numbered = numbered.withColumn("__offset", F.lit(None).cast("bigint"))
         modeled = (numbered.withColumn("index", (F.coalesce("__offset", F.lit(0)) + F.col("__local")).cast("bigint"))
@@ -57,6 +61,10 @@ def npb_stream_ingest(spark: SparkSession, source: str, checkpoint: str, table_p
         cleaned = standardize_teams(conform(modeled, JBAT_DDL)).withColumn("batch", F.lit(batch_id).cast("bigint"))
         (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(table_path))
+        (typed.groupBy("Year").agg(F.count(F.lit(1)).alias("rows"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(counts_path))
 
     writer = arriving.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
