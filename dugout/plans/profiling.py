@@ -88,3 +88,8 @@ COLLEGE_MODEL_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM ({sql})"
     for t, sql in [("student", MODEL_STUDENT_SQL), ("teacher", MODEL_TEACHER_SQL), ("takes", MODEL_TAKES_SQL),
                    ("teaches", MODEL_TEACHES_SQL)])
+MLB_STAGING_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ["people", "teams", "batting", "pitching", "fielding", "appearances", "salaries"])
+COLLEGE_STAGING_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in ["current_students", "new_students", "classes"])

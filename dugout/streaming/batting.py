@@ -116,3 +116,20 @@ def read_upserted_batters(spark: SparkSession, table_path: str) -> DataFrame:
     ``yearID`` comes back from the partition folders and is cast back to bigint.
     """
     return conform(spark.read.parquet(table_path), BATTERS_DDL)
+
+
+# Reference SQL (DuckDB over the staging tables) for the final result of
+# ``team_runs_stream`` once every batting row has arrived: the distinct
+# converted rows, grouped by team-season.
+def _duck_int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END AS {c}"
+
+
+TEAM_RUNS_STREAM_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT playerID, yearID, stint, teamID, lgID, G, AB, R, H, _2B, _3B, HR, RBI, SB, CS, BB, SO,
+         {_duck_int('IBB')}, {_duck_int('HBP')}, {_duck_int('SH')}, {_duck_int('SF')}, GIDP
+  FROM batting)
+SELECT yearID, teamID, count(*) AS batting_rows, CAST(sum(R) AS BIGINT) AS total_runs, avg(R) AS average_runs
+FROM rows GROUP BY yearID, teamID
+"""

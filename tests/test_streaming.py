@@ -94,3 +94,21 @@ def test_npb_stream_numbers_late_rows_without_gaps(spark, tmp_dir):
     sw = [r for r in rows if r.Team == "Swallows"][0]
     assert (sw.City, sw.TeamID, sw.LG, sw.tyID, sw.PA, sw.playerpk) == ("Tokyo", "TS", "C", "TS1991", 4, "L3Swallows19911")
     assert [r.playerpk for r in rows if r.Team == "Lions"] == [None]
+
+
+def test_team_runs_stream_over_a_whole_table(spark, tmp_dir):
+    from helpers import assert_same_rows, duck_connection, duck_rows, sf_dir, spark_rows
+    folder = sf_dir("sf0.001")
+    table = spark.read.parquet(os.path.join(folder, "batting.parquet")).withColumn(
+        "__pos", F.monotonically_increasing_id())
+    cut = os.path.join(tmp_dir, "cut")
+    table.repartitionByRange(3, "__pos").sortWithinPartitions("__pos").drop("__pos").write.parquet(cut)
+    files = sorted(spark.read.parquet(cut).inputFiles())
+    ckpt, out, source = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "src")
+    for i, f in enumerate(files):
+        spark.read.parquet(f).write.parquet(os.path.join(source, f"arrival-{i:03d}"))
+        q = batting.team_runs_stream(spark, os.path.join(source, "*", "*.parquet"), ckpt, out)
+        q.awaitTermination()
+        q.stop()
+    expected = duck_rows(duck_connection(folder), batting.TEAM_RUNS_STREAM_SQL)
+    assert_same_rows(spark_rows(batting.read_team_runs(spark, out)), expected)
