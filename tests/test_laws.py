@@ -185,3 +185,8 @@ def test_salary_skill_fit(spark, folder):
     pred_ref = x @ coef
     assert all(out[n].rows_used >= len(data) for n in names)
     assert np.allclose(pred_ours, pred_ref, atol=1e-6 * np.abs(pred_ref).max() + 1e-6)
+
+
+def test_stat_line_lookup_without_a_match(spark):
+    from helpers import sf_dir
+    assert model_queries.stat_line_lookup(spark, sf_dir("sf0.001"), "no-such-key").count() == 0
