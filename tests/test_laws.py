@@ -4,7 +4,6 @@ import math
 from collections import Counter
 import os
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
