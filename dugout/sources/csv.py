@@ -2,9 +2,11 @@
 
 Header names are sanitized the way the warehouse stores them: characters
 outside letters, digits and ``_`` become ``_`` and a leading digit gets a
-leading ``_`` (``2B`` -> ``_2B``).  An empty field is NULL; the text ``NA`` is a
-value (a league), never NULL; text is not trimmed.  Files are parsed in
-FAILFAST mode, so a malformed row fails the load instead of being dropped.
+leading ``_`` (``2B`` -> ``_2B``).  An empty field is NULL, while a quoted
+empty string (``""``) stays an empty string, as warehouse CSV loads treat them;
+the text ``NA`` is a value (a league), never NULL; text is not trimmed.  Files
+are parsed in FAILFAST mode, so a malformed row fails the load instead of
+being dropped.
 """
 
 from __future__ import annotations
@@ -25,9 +27,15 @@ def sanitize_name(name: str) -> str:
     return f"_{clean}" if clean[:1].isdigit() else clean
 
 
+# Token that marks NULL besides an empty unquoted field.  Spark would also turn
+# a quoted "" into NULL if the token were the empty string, so the token is a
+# character that never occurs in the exports (NUL).
+NULL_TOKEN = "\u0000"
+
+
 def _reader(spark: SparkSession, multiline: bool):
-    return (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", "")
-            .option("multiLine", multiline).option("encoding", "UTF-8"))
+    return (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", NULL_TOKEN)
+            .option("emptyValue", "").option("multiLine", multiline).option("encoding", "UTF-8"))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
