@@ -195,6 +195,45 @@ class MlbModels:
         return player_stats(self.batters, self.pitchers, self.fielders, self.salaries)
 
 
+class StoredModels(MlbModels):
+    """The modeled tables as stored by ``mlb_model_build`` in ``database``, instead of recomputed from staging.
+
+    The keyed models are stored bucketed by their keys, so ``player_stats``
+    over them joins its sides without an exchange.
+    """
+
+    def __init__(self, spark: SparkSession, database: str = "mlb_modeled"):
+        self.spark = spark
+        self.database = database
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{table}")
+
+    @cached_property
+    def teams(self) -> DataFrame:
+        return self._stored("teams")
+
+    @cached_property
+    def players(self) -> DataFrame:
+        return self._stored("players")
+
+    @cached_property
+    def pitchers(self) -> DataFrame:
+        return self._stored("pitchers")
+
+    @cached_property
+    def batters(self) -> DataFrame:
+        return self._stored("batters")
+
+    @cached_property
+    def fielders(self) -> DataFrame:
+        return self._stored("fielders")
+
+    @cached_property
+    def salaries(self) -> DataFrame:
+        return self._stored("salaries")
+
+
 def teams_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return MlbModels(spark, data_dir).teams
 

@@ -62,33 +62,51 @@ def _ddl_fields(ddl: str) -> list[tuple[str, str]]:
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,
-                   run_id: str | None = None) -> dict[str, str]:
+                   run_id: str | None = None,
+                   buckets: Mapping[str, tuple[int, list[str]]] | None = None) -> dict[str, str]:
     """Write each ``database.table`` -> DataFrame, then swap all catalog entries.
 
-    Returns the folder each table was written to.  If any write fails, the
-    folders written by this call are removed and the error is raised before
-    any catalog entry changes.
+    ``buckets`` optionally maps a table name to (bucket count, key columns):
+    that table is written hash-bucketed and sorted by the keys, so later joins
+    and groupings on the keys read it already co-partitioned, with no
+    exchange.  Returns the folder each table was written to.  If any write
+    fails, the folders and catalog entries written by this call are removed and
+    the error is raised before any published entry changes.
     """
     base = table_root(spark, root)
     run = run_id or new_run_id()
-    written: list[tuple[str, str]] = []
+    written: list[tuple[str, str, str | None]] = []
     try:
         for name, df in tables.items():
             database, table = name.split(".", 1)
             path = f"{base}/{database}/{table}/v{run}"
-            df.write.mode("errorifexists").parquet(path)
-            written.append((name, path))
+            spec = (buckets or {}).get(name)
+            if spec is None:
+                df.write.mode("errorifexists").parquet(path)
+                written.append((name, path, None))
+            else:
+                count, keys = spec
+                ensure_database(spark, database)
+                staged = f"{database}.`{table}__v{run.replace('-', '_')}`"
+                (df.write.format("parquet").mode("errorifexists").option("path", path)
+                 .bucketBy(count, *keys).sortBy(*keys).saveAsTable(staged))
+                written.append((name, path, staged))
     except Exception:
-        for _, path in written:
+        for _, path, staged in written:
+            if staged:
+                spark.sql(f"DROP TABLE IF EXISTS {staged}")
             _fs_delete(spark, path)
         raise
-    for name, path in written:
+    for name, path, staged in written:
         database = name.split(".", 1)[0]
         ensure_database(spark, database)
         # Our tables are external, so dropping the entry keeps the earlier folder.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return dict(written)
+        if staged:
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+        else:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return {name: path for name, path, _ in written}
 
 
 def publish_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:

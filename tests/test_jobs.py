@@ -136,3 +136,26 @@ def test_create_and_update_table(spark):
     assert rows == [(1, "z", True), (2, "b", None), (3, None, None)]
     out = update_table(spark, "t_upd.base", {"k": F.col("k") * 10})
     assert sorted(r.k for r in out.collect()) == [10, 20, 30]
+
+
+def test_stored_models_are_bucketed_and_join_without_exchanging_sides(spark):
+    import re
+
+    from dugout.plans.mlb_models import MlbModels, StoredModels
+    from helpers import assert_same_rows, spark_rows
+    d = sf_dir("sf0.001")
+    # As many buckets as shuffle partitions (the default), so the key set's exchange matches the buckets.
+    jobs.mlb_model_build(spark, d, database="t_bucketed")
+    jobs.mlb_model_build(spark, d, database="t_bucketed")  # a rerun swaps in the new version
+    stored = StoredModels(spark, "t_bucketed").player_stats
+    assert_same_rows(spark_rows(stored), spark_rows(MlbModels(spark, d).player_stats))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = StoredModels(spark, "t_bucketed").player_stats
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the key set (three key columns) and the salary join are exchanged; the sides are read bucketed.
+    wide = [line for line in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan) if "stint" in line]
+    assert len(wide) <= 1
+    assert plan.count("SortMergeJoin") >= 3
