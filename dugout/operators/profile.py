@@ -8,6 +8,7 @@ values are de-duplicated map-side before they are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -45,24 +46,27 @@ def cardinality(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
 
 
 def approx_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """(table_name, column_name, approx_distinct) for every column, by HyperLogLog++.
-
-    Every table is unpivoted into (table, column, value hash) rows and a single
-    sketch aggregate runs per (table, column).  One HLL++ sketch per group
-    keeps memory fixed however large the data, partial sketches merge
-    map-side, and the plan stays small however many columns there are.  The
-    64-bit hash keeps the value's type; an all-NULL column gives exactly 0.
+    """(table_name, column_name, approx_distinct) for every column, from HyperLogLog sketches.
+
+    One pass per table: each column feeds a DataSketches HLL sketch whose
+    aggregation buffer is a single binary value, so a wide table plans and
+    runs as one aggregate with map-side merging, without turning every cell
+    into a row.  ``rsd`` sets the sketch size (lgK 14 for 1%: a relative
+    standard error of about 0.8%).  Values enter as their 64-bit hash, which
+    keeps their type (doubles and dates included); an all-NULL column gives
+    exactly 0.
     """
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     parts = []
     for name, df in tables.items():
-        args = []
-        for c in df.columns:
-            col = F.col(f"`{c}`")
-            args.extend([F.lit(c), F.when(col.isNotNull(), F.xxhash64(col))])
-        parts.append(df.select(F.lit(name).alias("table_name"),
-                               F.stack(F.lit(len(df.columns)), *args).alias("column_name", "__h")))
-    return (_union(parts).groupBy("table_name", "column_name")
-            .agg(F.approx_count_distinct("__h", rsd).cast("double").alias("approx_distinct")))
+        cols = df.columns
+        sketches = [
+            F.hll_sketch_estimate(F.hll_sketch_agg(
+                F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))), lg_k)).cast("double").alias(c)
+            for c in cols
+        ]
+        parts.append(_stack_counts(df.agg(*sketches), name, cols, "approx_distinct"))
+    return _union(parts)
 
 
 def audit_key(df: DataFrame, table: str, key: str) -> DataFrame:
