@@ -44,3 +44,26 @@ def test_safe_casts_match_python(spark, values):
         e = expected_double(v)
         assert (row.d is None and e is None) or (row.d is not None and e is not None and
                                                   abs(row.d - e) <= 1e-12 * max(1.0, abs(e))), v
+
+
+def expected_date(y, m, d):
+    import datetime as dt
+    if y is None or m is None or d is None or not 1 <= y <= 9999:
+        return dt.date(1, 1, 1)
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return dt.date(1, 1, 1)
+
+
+PART = st.one_of(st.none(), st.integers(min_value=-5, max_value=40), st.integers(min_value=-(2 ** 40), max_value=2 ** 40))
+YEAR = st.one_of(st.none(), st.integers(min_value=1, max_value=2100), st.integers(min_value=-(2 ** 40), max_value=2 ** 40))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(YEAR, PART, PART), min_size=1, max_size=60))
+def test_compose_date_matches_the_calendar(spark, parts):
+    from dugout.functions import compose_date
+    df = spark.createDataFrame(parts, "y bigint, m bigint, d bigint")
+    got = [r[0] for r in df.select(compose_date("y", "m", "d")).collect()]
+    assert got == [expected_date(*p) for p in parts]
