@@ -112,3 +112,32 @@ def test_team_runs_stream_over_a_whole_table(spark, tmp_dir):
         q.stop()
     expected = duck_rows(duck_connection(folder), batting.TEAM_RUNS_STREAM_SQL)
     assert_same_rows(spark_rows(batting.read_team_runs(spark, out)), expected)
+
+
+def test_batting_upsert_over_a_whole_table_keeps_the_last_arrival(spark, tmp_dir):
+    from helpers import assert_same_rows, duck_connection, sf_dir, spark_rows
+    folder = sf_dir("sf0.001")
+    path = os.path.join(folder, "batting.parquet")
+    table = spark.read.parquet(path).withColumn("__pos", F.monotonically_increasing_id())
+    cut = os.path.join(tmp_dir, "cut")
+    table.repartitionByRange(3, "__pos").sortWithinPartitions("__pos").drop("__pos").write.parquet(cut)
+    files = sorted(spark.read.parquet(cut).inputFiles())
+    ckpt, out, source = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "src")
+    for i, f in enumerate(files):
+        spark.read.parquet(f).coalesce(1).write.parquet(os.path.join(source, f"arrival-{i:03d}"))
+        q = batting.batting_stream_upsert(spark, os.path.join(source, "*", "*.parquet"), ckpt, out)
+        q.awaitTermination()
+        q.stop()
+    conv = ", ".join(
+        f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END AS {c}"
+        for c in ("IBB", "HBP", "SH", "SF"))
+    sql = f"""
+      SELECT playerID, yearID, stint, teamID, lgID, G, AB, R, H, _2B AS B2, _3B AS B3, HR, RBI, SB, CS, BB, SO,
+             {conv}, GIDP, playerID || CAST(yearID AS VARCHAR) || CAST(stint AS VARCHAR) AS pysID
+      FROM (SELECT *, row_number() OVER (PARTITION BY playerID, yearID, stint ORDER BY file_row_number DESC) AS rn
+            FROM read_parquet('{path}', file_row_number = true))
+      WHERE rn = 1"""
+    expected = [tuple(r) for r in duck_connection(folder).execute(sql).fetchall()]
+    from helpers import norm
+    expected = [tuple(norm(x) for x in r) for r in expected]
+    assert_same_rows(spark_rows(batting.read_upserted_batters(spark, out)), expected)
