@@ -141,3 +141,30 @@ def test_batting_upsert_over_a_whole_table_keeps_the_last_arrival(spark, tmp_dir
     from helpers import norm
     expected = [tuple(norm(x) for x in r) for r in expected]
     assert_same_rows(spark_rows(batting.read_upserted_batters(spark, out)), expected)
+
+
+def test_npb_stream_over_a_whole_table(spark, tmp_dir):
+    from dugout.functions import fallback_key
+    from dugout.plans.npb import cleaned_jbat
+    from helpers import assert_same_rows, sf_dir, spark_rows
+    folder = sf_dir("sf0.001")
+    table = spark.read.parquet(os.path.join(folder, "npb_batters.parquet")).withColumn(
+        "__pos", F.monotonically_increasing_id())
+    cut = os.path.join(tmp_dir, "cut")
+    table.repartitionByRange(3, "__pos").sortWithinPartitions("__pos").drop("__pos").write.parquet(cut)
+    files = sorted(spark.read.parquet(cut).inputFiles())
+    ckpt, out, source = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "src")
+    for i, f in enumerate(files):
+        spark.read.parquet(f).coalesce(1).write.parquet(os.path.join(source, f"arrival-{i:03d}"))
+        q = npb.npb_stream_ingest(spark, os.path.join(source, "*", "*.parquet"), ckpt, out)
+        q.awaitTermination()
+        q.stop()
+    streamed = npb.read_cleaned(spark, out)
+    batch = cleaned_jbat(spark, folder)
+    open_cols = ["index", "playerpk"]
+    assert_same_rows(spark_rows(streamed.drop(*open_cols)), spark_rows(batch.drop(*open_cols)))
+    per = streamed.groupBy("Year").agg(F.count("*").alias("n"), F.min("index").alias("lo"),
+                                       F.max("index").alias("hi"), F.count_distinct("index").alias("d"))
+    assert all((r.lo, r.hi, r.d) == (1, r.n, r.n) for r in per.collect())
+    key = fallback_key(["LName", "FName"], ["Team", "Year", "index"])
+    assert streamed.filter(~F.col("playerpk").eqNullSafe(key)).count() == 0
