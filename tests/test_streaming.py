@@ -168,3 +168,22 @@ def test_npb_stream_over_a_whole_table(spark, tmp_dir):
     assert all((r.lo, r.hi, r.d) == (1, r.n, r.n) for r in per.collect())
     key = fallback_key(["LName", "FName"], ["Team", "Year", "index"])
     assert streamed.filter(~F.col("playerpk").eqNullSafe(key)).count() == 0
+
+
+def test_salary_dedup_over_a_whole_table(spark, tmp_dir):
+    from dugout.plans.mlb_models import MODEL_SALARIES_SQL
+    from helpers import assert_same_rows, duck_connection, duck_rows, sf_dir, spark_rows
+    folder = sf_dir("sf0.01")
+    table = spark.read.parquet(os.path.join(folder, "salaries.parquet")).withColumn(
+        "__pos", F.monotonically_increasing_id())
+    cut = os.path.join(tmp_dir, "cut")
+    table.repartitionByRange(4, "__pos").sortWithinPartitions("__pos").drop("__pos").write.parquet(cut)
+    files = sorted(spark.read.parquet(cut).inputFiles())
+    ckpt, out, source = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "src")
+    for i, f in enumerate(files):
+        spark.read.parquet(f).coalesce(1).write.parquet(os.path.join(source, f"arrival-{i:03d}"))
+        q = salaries.salary_stream_dedup(spark, os.path.join(source, "*", "*.parquet"), ckpt, out)
+        q.awaitTermination()
+        q.stop()
+    expected = duck_rows(duck_connection(folder), MODEL_SALARIES_SQL)
+    assert_same_rows(spark_rows(salaries.read_salaries_table(spark, out)), expected)
