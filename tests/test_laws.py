@@ -189,3 +189,8 @@ def test_salary_skill_fit(spark, folder):
 def test_stat_line_lookup_without_a_match(spark):
     from helpers import sf_dir
     assert model_queries.stat_line_lookup(spark, sf_dir("sf0.001"), "no-such-key").count() == 0
+
+
+def test_rows_in_season_without_the_season(spark):
+    from helpers import sf_dir
+    assert [tuple(r) for r in model_queries.rows_in_season(spark, sf_dir("sf0.001"), season=1700).collect()] == [(0,)]
