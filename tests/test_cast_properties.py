@@ -52,7 +52,7 @@ def expected_date(y, m, d):
         return dt.date(1, 1, 1)
     try:
         return dt.date(y, m, d)
-    except ValueError:
+    except (ValueError, OverflowError):
         return dt.date(1, 1, 1)
 
 
