@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.encoding import tokenizer_path
+from dugout.llm.language import fit_languages, identify_languages
+from dugout.llm.learning import held_out
 from dugout.llm.packing import pack_documents
+from dugout.llm.quality import fit_quality, score_quality
 from dugout.llm.token_counts import count_prefixes
 from dugout.llm.token_files import token_file_index, write_token_file
 from dugout.llm.workers import share_package
@@ -44,3 +47,30 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and exact tokens of each document, and whether it exceeds the context of 1024 tokens."""
     counts = count_prefixes(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts and labels of the documents that classifiers may learn from."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    return labels.filter(~held_out(F.col("doc_id"))).join(docs, "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; 0.3 is enough to be kept."""
+    model = fit_quality(labelled_documents(spark, data_dir))
+    scores = score_quality(table(spark, data_dir, "documents"), model)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model(spark: SparkSession, data_dir: str):
+    """Language model learned from the documents outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return fit_languages(docs.filter(~held_out(F.col("doc_id"))))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    found = identify_languages(table(spark, data_dir, "documents"), language_model(spark, data_dir))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
