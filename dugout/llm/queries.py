@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dugout.llm.encoding import tokenizer_path
 from dugout.llm.language import fit_languages, identify_languages
 from dugout.llm.learning import held_out
+from dugout.llm.near_duplicates import near_duplicate_classes
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import fit_quality, score_quality
 from dugout.llm.token_counts import count_prefixes
@@ -74,3 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document."""
     found = identify_languages(table(spark, data_dir, "documents"), language_model(spark, data_dir))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of each document: documents linked by similarities of 0.8 or more share one."""
+    return near_duplicate_classes(table(spark, data_dir, "documents"))
