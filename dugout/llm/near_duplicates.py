@@ -43,12 +43,12 @@ def _shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_weights(shingles: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """TF-IDF weights: repetitions count by their logarithm, rarity between 1 and 1.25."""
+    """TF-IDF weights: repetitions count by their logarithm, rarity between 1 and 1.1."""
     return ((1 + np.log(counts)) * rarity[(shingles >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)]).astype(np.float32)
 
 
 def corpus_rarity(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of hashed shingles over all rows, scaled to 1 (in every document) to 1.25."""
+    """Inverse document frequency of hashed shingles over all rows, scaled to 1 (in every document) to 1.1."""
     def count(batches):
         seen, n = np.zeros(1 << _COUNT_BITS, np.int64), 0
         for batch in batches:
@@ -65,7 +65,7 @@ def corpus_rarity(docs: DataFrame) -> np.ndarray:
     total = max(1, int(n[spots < 0].sum()))
     frequency = np.zeros(1 << _COUNT_BITS)
     frequency[spots[spots >= 0]] = n[spots >= 0]
-    return 1 + 0.25 * np.clip(1 - np.log1p(frequency) / np.log1p(total), 0, 1)
+    return 1 + 0.1 * np.clip(1 - np.log1p(frequency) / np.log1p(total), 0, 1)
 
 
 class WeightedSampler:
@@ -192,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 
     # A filter of fixed size spares most documents that share no bucket the way through the join.
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
-    bits = (buckets.select(F.col("member").alias("doc_id")).select(spot.alias("spot"))
+    bits = (buckets.select(F.col("member").alias("doc_id")).select((spot + 1).alias("spot"))  # bitmaps count from 1
             .groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
             .collect())
     shared = np.zeros(1 << _FILTER_BITS, bool)

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.decontamination import contaminated_documents
 from dugout.llm.encoding import tokenizer_path
 from dugout.llm.language import fit_languages, identify_languages
 from dugout.llm.learning import held_out
@@ -80,3 +81,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of each document: documents linked by similarities of 0.8 or more share one."""
     return near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat ten or more words in a row of a benchmark item."""
+    found = contaminated_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
