@@ -18,6 +18,7 @@ from dugout.llm.learning import held_out
 from dugout.llm.near_duplicates import near_duplicate_classes
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import fit_quality, score_quality
+from dugout.llm.secrets import find_secrets, learn_formats
 from dugout.llm.token_counts import count_prefixes
 from dugout.llm.token_files import token_file_index, write_token_file
 from dugout.llm.workers import share_package
@@ -89,3 +90,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts by pattern, and all spans as text."""
+    docs = table(spark, data_dir, "documents")
+    found = find_secrets(docs, learn_formats(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "format")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
