@@ -21,6 +21,7 @@ from dugout.llm.quality import fit_quality, score_quality
 from dugout.llm.secrets import find_secrets, learn_formats
 from dugout.llm.token_counts import count_prefixes
 from dugout.llm.token_files import token_file_index, write_token_file
+from dugout.llm.toxicity import fit_toxicity, score_toxicity
 from dugout.llm.workers import share_package
 from dugout.session import checkpoint_dir
 
@@ -106,3 +107,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "format")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    scores = score_toxicity(table(spark, data_dir, "documents"), fit_toxicity(labelled_documents(spark, data_dir)))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
