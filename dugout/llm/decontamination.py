@@ -47,9 +47,16 @@ def _with_fingerprints(texts: DataFrame) -> DataFrame:
             .drop("runs"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, in which no window of a benchmark item occurs."""
+    found = contaminated_documents(docs, benchmark, id_col, text_col).filter("n_hit > 0")
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    return docs.withColumn("_key", key).join(found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").drop("_key")
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(doc_id, n_words, n_hit, items) for every row of ``docs``.
+    """(doc_id, key, n_words, n_hit, items) for every row of ``docs``; ``key`` is a hash of its id and text.
 
     A window is ``WINDOW`` words in a row of a benchmark item, or all words of a shorter one.  ``n_hit`` counts
     the document's words inside any occurrence of a window and ``items`` lists, sorted as strings, the ids of
@@ -97,5 +104,5 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
               .groupBy("key", "check").agg(F.array_sort(F.collect_list("item")).alias("items")))
     result = n_hit.join(listed, ["key", "check"], "left")
     return (prints.select("doc_id", "key", "check", "n_words").join(result, ["key", "check"], "left")
-            .select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select("doc_id", "key", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -110,6 +110,19 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", per_l
     return train_languages(profiles, labels) if len(labels) else None
 
 
+def predict_languages(texts: list[str | None], model: LanguageModel | None) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; ``und`` and 0 without a letter or a model."""
+    codes, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model else []
+    for lo in range(0, len(known), 256):
+        rows = known[lo:lo + 256]
+        found, sure = model.predict(np.sqrt(np.stack([feature_profile(texts[i], SIZES, BITS) for i in rows])))
+        scores[rows] = sure
+        for i, code in zip(rows, found):
+            codes[i] = code
+    return codes, scores
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Every row's id (as ``doc_id``), lang_pred and score between 0 and 1, from the whole text.
@@ -118,18 +131,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     """
     def identify(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            codes, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model else []
-            for lo in range(0, len(known), 256):
-                rows = known[lo:lo + 256]
-                found, sure = model.predict(np.sqrt(np.stack([feature_profile(texts[i], SIZES, BITS) for i in rows])))
-                scores[rows] = sure
-                for i, code in zip(rows, found):
-                    codes[i] = code
+            codes, scores = predict_languages(batch.column(1).to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.string()), pa.array(scores, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double"))
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text is in some known language."""
+    def keep(batches):
+        for batch in batches:
+            codes, _ = predict_languages(batch.column(batch.schema.get_field_index(text_col)).to_pylist(), model)
+            yield batch.filter(pa.array([c != UNKNOWN for c in codes], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

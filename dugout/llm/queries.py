@@ -16,6 +16,7 @@ from dugout.llm.encoding import tokenizer_path
 from dugout.llm.language import fit_languages, identify_languages
 from dugout.llm.learning import held_out
 from dugout.llm.near_duplicates import near_duplicate_classes
+from dugout.llm.neighbours import nearest_neighbours
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import fit_quality, score_quality
 from dugout.llm.secrets import find_secrets, learn_formats
@@ -114,3 +115,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_toxicity(table(spark, data_dir, "documents"), fit_toxicity(labelled_documents(spark, data_dir)))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
