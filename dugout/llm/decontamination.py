@@ -4,6 +4,9 @@ Texts are sequences of words.  Every run of ``GRAM`` words is hashed, and of eac
 the least one is kept as a fingerprint.  Two texts that share ``GRAM + PICK - 1`` words in a row therefore share
 a fingerprint.  Fingerprints of documents and benchmark items are joined; in the documents that match, the
 hits are extended to exact runs of words.
+
+Computed arrays are exploded with ``explode_outer``: for a plain explode, Spark adds a filter on the array's size
+that would compute the words anew for every place in a text.
 """
 
 from __future__ import annotations
@@ -76,12 +79,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
      .select("doc_id", "key", "check", F.size("words").alias("n_words"), "prints").write.parquet(f"{folder}/prints"))
     prints = docs.sparkSession.read.parquet(f"{folder}/prints")
 
-    wanted = _with_fingerprints(items.select("hashes")).select(F.explode("prints").alias("print")).distinct()
+    wanted = _with_fingerprints(items.select("hashes")).select(F.explode_outer("prints").alias("print")).distinct()
     found = prints.select("key", "check", F.explode("prints").alias("print")).join(wanted, "print", "left_semi").select("key", "check")
     for n in short:  # an item shorter than a window is looked up whole
-        wanted = items.filter(F.size("words") == n).select(F.explode(run_hashes(F.col("hashes"), n)).alias("run")).distinct()
+        wanted = items.filter(F.size("words") == n).select(F.explode_outer(run_hashes(F.col("hashes"), n)).alias("run")).distinct()
         runs = docs.select(*keys, words_of(text).alias("words")).select("key", "check", hashed.alias("hashes"))
-        found = found.unionAll(runs.select("key", "check", F.explode(F.array_distinct(run_hashes(F.col("hashes"), n))).alias("run"))
+        found = found.unionAll(runs.select("key", "check", F.explode_outer(F.array_distinct(run_hashes(F.col("hashes"), n))).alias("run"))
                                .join(wanted, "run", "left_semi").select("key", "check"))
 
     # Extend the hits: all windows of the matching documents against those of the items, word for word.
@@ -96,8 +99,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     matching = (docs.select(*keys, text.alias("text")).join(found.distinct(), ["key", "check"], "left_semi")
                 .dropDuplicates(["key", "check"]).select("key", "check", words_of(F.col("text")).alias("words")))
     spots = F.flatten(F.array(*[windows(n) for n in (*short, WINDOW)]))
-    hits = (matching.select("key", "check", F.explode(spots).alias("spot")).select("key", "check", "spot.*")
-            .join(wanted, ["length", "window"]))
+    (matching.select("key", "check", F.explode_outer(spots).alias("spot")).select("key", "check", "spot.*")
+     .join(wanted, ["length", "window"]).drop("window").write.parquet(f"{folder}/hits"))
+    hits = docs.sparkSession.read.parquet(f"{folder}/hits")
     covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1))
     n_hit = hits.select("key", "check", covered.alias("word")).distinct().groupBy("key", "check").agg(F.count("*").alias("n_hit"))
     listed = (hits.select("key", "check", F.explode("items").alias("item")).distinct()
