@@ -49,7 +49,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
 
 
 def number_rows_spread(df: DataFrame, keys: Sequence[str], name: str = "index",
-                       spread: int | None = None) -> DataFrame:
+                       spread: int = 1024) -> DataFrame:
     """Number the rows of each group 1..n without gaps, spreading large groups over many tasks.
 
     A plain ``row_number`` window sends every row of a group to one task, so a
@@ -60,14 +60,10 @@ def number_rows_spread(df: DataFrame, keys: Sequence[str], name: str = "index",
     on row content, so recomputing a lost partition reproduces the same
     numbers; identical rows are interchangeable.
 
-    ``spread`` (buckets per group) defaults to the session's shuffle
-    partitions, at least 64, so a group holding a large share of the data is
-    split over as many tasks as the cluster runs; the offsets table has only
-    groups x buckets rows.
+    ``spread`` is the number of buckets per group; rows get the same numbers
+    only under the same value, so it does not follow the session's settings.
+    The offsets table has at most groups x buckets rows.
     """
-    if spread is None:
-        configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")
-        spread = max(64, int(configured) if str(configured).isdigit() else 64)
     cols = df.columns
     all_cols = ", ".join(_q(c) for c in cols)
     key_cols = ", ".join(_q(k) for k in keys)

@@ -102,9 +102,8 @@ def _prefixed(df: DataFrame, prefix: str, side: str) -> DataFrame:
     return df.selectExpr(*cols)
 
 
-def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
-                 salaries: DataFrame) -> DataFrame:
-    """The player_stats_all fact table.
+def join_lines(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Batting, pitching, fielding and salary lines joined as the fact table joins them.
 
     Batting, pitching and fielding lines are full-outer-joined on
     (playerID, yearID, stint); each key part and teamID/lgID come from the
@@ -118,9 +117,6 @@ def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
     them would shuffle the first result again; left joins keep the key
     partitioning, and every side is already distributed by the key.  Rows with
     a NULL key part never match anything and are passed through on their own.
-
-    Row keys: ``pysID`` = playerID + yearID + stint, ``pyspID`` = pysID +
-    position (or pysID without a fielding row), ``tyID`` = teamID + yearID.
     """
     sides = [("B", _prefixed(batters, "b_", "B")), ("P", _prefixed(pitchers, "p_", "P")),
              ("F", _prefixed(fielders, "f_", "F"))]
@@ -144,15 +140,62 @@ def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame,
         stats = stats.unionAll(df.filter(null_key).selectExpr(
             *STAT_KEY, f"{side}_teamID AS teamID", f"{side}_lgID AS lgID",
             *[c if c in own else f"CAST(NULL AS {t}) AS {c}" for c, t in values]))
-    sal = salaries.selectExpr("playerID", "yearID", "teamID", "salary")
+    return stats.join(salaries.drop("lgID", "pysID"), SALARY_KEY, "left")
+
+
+def player_stats(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The player_stats_all fact table: the joined lines with their row keys.
+
+    ``pysID`` = playerID + yearID + stint, ``pyspID`` = pysID + position (or
+    pysID without a fielding row), ``tyID`` = teamID + yearID.
+    """
+    stats = join_lines(batters, pitchers, fielders, salaries)
+    values = [c for c in stats.columns if c[:2] in ("b_", "p_", "f_")]
     pys = "concat(playerID, CAST(yearID AS STRING), CAST(stint AS STRING))"
-    return stats.join(sal, SALARY_KEY, "left").selectExpr(
-        *STAT_KEY, "teamID", "lgID", *[c for c, _ in values], "salary",
+    return stats.selectExpr(
+        *STAT_KEY, "teamID", "lgID", *values, "salary",
         f"{pys} AS pysID",
         f"CASE WHEN f_POS IS NULL THEN {pys} ELSE concat({pys}, f_POS) END AS pyspID",
         "concat(teamID, CAST(yearID AS STRING)) AS tyID")
 
 
+def player_stat_sums(batters: DataFrame, pitchers: DataFrame, fielders: DataFrame, salaries: DataFrame) -> DataFrame:
+    """What sums, means and counts over player_stats_all need, without building its rows.
+
+    The fact table repeats each line for every combination with the other
+    lines of its key.  Here each side is first reduced to one row per key and
+    team, so no key multiplies; ``rows`` is how many fact rows a group stands
+    for, and the ``*_total``/``*_known`` columns are what a value's sum and
+    count of known values come to over those rows.
+    """
+    def reduced(lines: DataFrame, keys: list[str], value: str | None) -> DataFrame:
+        sums = [] if value is None else [F.sum(value).alias("total"), F.count(value).alias("known")]
+        return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
+
+    side = [*STAT_KEY, "teamID", "lgID"]
+    pay = salaries.groupBy(*SALARY_KEY).agg(F.count(F.lit(1)).alias("s_n"), F.sum("salary").alias("s_total"),
+                                            F.count("salary").alias("s_known"), F.max("salary").alias("max_salary"))
+    era = pitchers.groupBy(*side).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("SO").alias("total"), F.sum("ERA").alias("era"), F.count("ERA").alias("era_known"))
+    lines = join_lines(reduced(batters, side, "R"), era, reduced(fielders, side, None), pay)
+    counts = {c: f"coalesce({c}_n, 1)" for c in "bpfs"}
+
+    def times(column: str) -> str:
+        return " * ".join([column, *[n for c, n in counts.items() if c != column[0]]])
+
+    return lines.selectExpr(
+        *STAT_KEY, "teamID", "concat(teamID, CAST(yearID AS STRING)) AS tyID", " * ".join(counts.values()) + " AS rows",
+        f"{times('b_total')} AS runs_total", f"{times('b_known')} AS runs_known", f"{times('p_total')} AS strikeouts_total",
+        f"{times('p_era')} AS era_total", f"{times('p_era_known')} AS era_known",
+        f"{times('s_total')} AS salary_total", f"{times('s_known')} AS salary_known", "max_salary")
+
+
+def mean_of(value: str) -> F.Column:
+    """Mean of a value of ``player_stat_sums`` over the fact rows where it is known."""
+    known = F.sum(f"{value}_known")
+    return F.sum(f"{value}_total").cast("double") / F.when(known > 0, known)
+
+
 # Columns of player_stats_all that the queries and reports use, in table order.
 PLAYER_STATS_COLUMNS = [
     "playerID", "yearID", "stint", "teamID", "lgID", "b_G", "b_AB", "b_R", "b_HR", "b_RBI", "b_SB", "b_SO",
@@ -190,6 +233,10 @@ class MlbModels:
     def salaries(self) -> DataFrame:
         return model_salaries(self.staging.salaries)
 
+    @cached_property
+    def stat_sums(self) -> DataFrame:
+        return player_stat_sums(self.batters, self.pitchers, self.fielders, self.salaries)
+
     @cached_property
     def player_stats(self) -> DataFrame:
         return player_stats(self.batters, self.pitchers, self.fielders, self.salaries)

@@ -6,7 +6,8 @@ leading ``_`` (``2B`` -> ``_2B``).  An empty field is NULL, while a quoted
 empty string (``""``) stays an empty string, as warehouse CSV loads treat them;
 the text ``NA`` is a value (a league), never NULL; text is not trimmed.  Files
 are parsed in FAILFAST mode, so a malformed row fails the load instead of
-being dropped.
+being dropped, and so does a file whose header differs from the first one's.
+A quote inside a quoted field is doubled.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, StructType
+from pyspark.sql.types import IntegerType, LongType, ShortType, StructField, StructType
 
 from dugout.sources.catalog import new_run_id, publish_tables
 from dugout.sources.schemas import staging_schema
@@ -35,13 +36,16 @@ NULL_TOKEN = "\u0000"
 
 def _reader(spark: SparkSession, multiline: bool):
     return (spark.read.option("header", True).option("mode", "FAILFAST").option("nullValue", NULL_TOKEN)
-            .option("emptyValue", "").option("multiLine", multiline).option("encoding", "UTF-8"))
+            .option("emptyValue", "").option("escape", '"').option("multiLine", multiline).option("encoding", "UTF-8"))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The sanitized header names of a CSV export (reads only its first record)."""
-    first = _reader(spark, False).option("inferSchema", False).csv(path).columns
-    return [sanitize_name(c) for c in first]
+    return [sanitize_name(c) for c in _raw_header(spark, path)]
+
+
+def _raw_header(spark: SparkSession, path: str) -> list[str]:
+    return _reader(spark, False).option("inferSchema", False).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -54,11 +58,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     bigint.
     """
     if schema is not None:
-        header = read_header(spark, path)
+        raw = _raw_header(spark, path)
+        header = [sanitize_name(c) for c in raw]
         declared = [f.name for f in schema.fields]
         if header != declared:
             raise ValueError(f"CSV header {header} does not match the declared columns {declared}")
-        return _reader(spark, multiline).schema(schema).option("enforceSchema", True).csv(path)
+        named = StructType([StructField(n, f.dataType) for n, f in zip(raw, schema.fields)])
+        # Without enforcement Spark compares every file's header with these names.
+        return _reader(spark, multiline).schema(named).option("enforceSchema", False).csv(path).toDF(*declared)
     df = _reader(spark, multiline).option("inferSchema", True).csv(path)
     df = df.toDF(*[sanitize_name(c) for c in df.columns])
     return df.select(*[

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dugout.functions import composite_key, safe_int
 from dugout.sources.catalog import conform, path_exists
 from dugout.sources.schemas import staging_schema
+from dugout.session import checkpoint_dir
 
 BATTER_COLUMNS = ["playerID", "yearID", "stint", "teamID", "lgID", "G", "AB", "R", "H", "B2", "B3", "HR",
                   "RBI", "SB", "CS", "BB", "SO", "IBB", "HBP", "SH", "SF", "GIDP"]
@@ -80,11 +81,13 @@ def batting_stream_upsert(spark: SparkSession, source: str, checkpoint: str, tab
     """Keep the batters table at ``table_path`` current: one row per (playerID, yearID, stint).
 
     Each micro-batch keeps the last row per key in arrival order (later files,
-    then later rows, win), removes those keys from the affected seasons of the
-    table and writes the seasons back.  The table is partitioned by yearID and
-    only the seasons present in the batch are read and rewritten.  Replaying a
-    batch gives the same table.
+    then later rows, win) and writes new versions of the seasons it touches to
+    its own ``batch=<id>`` folder, beside the versions they replace.  Only when
+    they are complete does it record them in ``_seasons``, which readers follow;
+    a batch that fails midway changes nothing, and its replay starts from the
+    same earlier versions.  Only the batch's seasons are read.
     """
+    checkpoint_dir(spark)
     arriving = convert_batting(read_batting_stream(spark, source, files_per_trigger)).withColumn(
         "__file", F.input_file_name())
 
@@ -92,30 +95,55 @@ def batting_stream_upsert(spark: SparkSession, source: str, checkpoint: str, tab
         batch = batch.withColumn("__pos", F.monotonically_increasing_id())
         latest_first = Window.partitionBy(*BATTER_KEY).orderBy(F.col("__file").desc(), F.col("__pos").desc())
         incoming = (batch.withColumn("__rn", F.row_number().over(latest_first)).filter("__rn = 1")
-                    .select(*BATTER_COLUMNS).withColumn("pysID", composite_key(*BATTER_KEY)))
-        incoming = incoming.checkpoint()
-        seasons = incoming.select("yearID").distinct()
+                    .select(*BATTER_COLUMNS).withColumn("pysID", composite_key(*BATTER_KEY))).checkpoint()
+        seasons = [r.yearID for r in incoming.select("yearID").distinct().collect()]
+        current = _current_seasons(spark, table_path, before=batch_id, seasons=seasons)
         merged = incoming
-        if path_exists(spark, table_path):
-            current = spark.read.parquet(table_path).join(seasons, "yearID", "left_semi")
+        if current is not None:
             kept = current.join(incoming.select(*BATTER_KEY), [current[k].eqNullSafe(incoming[k]) for k in BATTER_KEY],
                                 "left_anti")
             merged = kept.select(*incoming.columns).unionByName(incoming)
-        # Materialize before writing: the write replaces the seasons it reads.
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("yearID").parquet(table_path))
+        written = F.lit(batch_id).cast("bigint").alias("batch")
+        (merged.select("*", written, F.col("yearID").alias("season"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "season").parquet(table_path))
+        (spark.createDataFrame([(s,) for s in seasons], "season bigint").select("season", written)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{table_path.rstrip('/')}/_seasons"))
 
     writer = arriving.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def read_upserted_batters(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted batters table with its columns in model order and types.
+def _current_seasons(spark: SparkSession, table_path: str, before: int | None = None,
+                     seasons: list[int | None] | None = None) -> DataFrame | None:
+    """The latest complete version of each season (of ``seasons`` only, if given); None if there is none."""
+    recorded = f"{table_path.rstrip('/')}/_seasons"
+    if not path_exists(spark, recorded):
+        return None
+    versions = spark.read.schema("season bigint, batch bigint").parquet(recorded)
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
+    # One row per season, so the folders to read are listed on the driver and the others are never opened.
+    latest = [(r.season, r.batch) for r in versions.groupBy("season").agg(F.max("batch").alias("batch")).collect()
+              if seasons is None or r.season in seasons]
+    if not latest:
+        return None
+    by_batch: dict[int, list[int | None]] = {}
+    for season, batch in latest:
+        by_batch.setdefault(batch, []).append(season)
+    chosen = F.lit(False)
+    for batch, years in by_batch.items():
+        named = F.col("season").isin([y for y in years if y is not None])
+        chosen |= (F.col("batch") == batch) & (named | F.col("season").isNull() if None in years else named)
+    stored = spark.read.schema(f"{BATTERS_DDL}, batch bigint, season bigint").parquet(table_path)
+    return stored.filter(chosen).drop("batch", "season")
 
-    ``yearID`` comes back from the partition folders and is cast back to bigint.
-    """
-    return conform(spark.read.parquet(table_path), BATTERS_DDL)
+
+def read_upserted_batters(spark: SparkSession, table_path: str) -> DataFrame:
+    """The upserted batters table: the latest complete version of every season."""
+    current = _current_seasons(spark, table_path)
+    return spark.createDataFrame([], BATTERS_DDL) if current is None else conform(current, BATTERS_DDL)
 
 
 # Reference SQL (DuckDB over the staging tables) for the final result of

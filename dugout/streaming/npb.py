@@ -18,28 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dugout.functions import fallback_key, safe_double, safe_int
+from dugout.functions import fallback_key
 from dugout.operators.dedup import number_rows_spread
-from dugout.plans.npb import CLEAN_JBAT_DDL, COUNT_TEXT_COLUMNS, JBAT_DDL, RATE_COLUMNS, standardize_teams
+from dugout.plans.npb import CLEAN_JBAT_DDL, JBAT_DDL, standardize_teams, typed_npb_batting
 from dugout.sources.catalog import conform, path_exists
 from dugout.sources.schemas import staging_schema
+from dugout.session import checkpoint_dir
 
 CLEAN_COLUMNS = [f.split()[0] for f in CLEAN_JBAT_DDL.split(", ")]
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    return rows.select(*[
-        safe_double(c).alias(c) if c in RATE_COLUMNS
-        else safe_int(c).alias(c) if c in COUNT_TEXT_COLUMNS
-        else F.col(c)
-        for c in rows.columns
-    ])
-
-
 def npb_stream_ingest(spark: SparkSession, source: str, checkpoint: str, table_path: str,
                       trigger: dict | None = None, files_per_trigger: int | None = None,
-                      spread: int | None = None) -> StreamingQuery:
+                      spread: int = 1024) -> StreamingQuery:
     """Ingest arriving ``npb_batters`` files into the cleaned table at ``table_path``."""
+    checkpoint_dir(spark)
     reader = spark.readStream.schema(staging_schema("npb_batters"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -48,7 +41,7 @@ def npb_stream_ingest(spark: SparkSession, source: str, checkpoint: str, table_p
     counts_path = f"{table_path.rstrip('/')}/_year_counts"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        typed = _typed(batch).checkpoint()
+        typed = typed_npb_batting(batch).checkpoint()
         numbered = number_rows_spread(typed, ["Year"], "__local", spread=spread)
         if path_exists(spark, counts_path):
             earlier = (spark.read.parquet(counts_path).filter(F.col("batch") < batch_id)

@@ -52,3 +52,11 @@ def test_recode_countries(spark):
     values = ["P.R.", "usa", "Cuba", None, "USA", " USA", "V.I."]
     got = [r[0] for r in one_col(spark, values).select(recode("v", COUNTRY_NAMES)).collect()]
     assert got == ["Puerto Rico", "usa", "Cuba", None, "United States of America", " USA", "U.S. Virgin Islands"]
+
+
+def test_casts_reject_line_breaks(spark):
+    from dugout.functions.casts import safe_double, safe_double_sql, safe_int, safe_int_sql
+
+    texts = spark.createDataFrame([("12\n",), ("1.5\r\n",), ("7",)], "t string")
+    for i, d in ((safe_int("t"), safe_double("t")), (F.expr(safe_int_sql("t")), F.expr(safe_double_sql("t")))):
+        assert [tuple(r) for r in texts.select(i, d).collect()] == [(None, None), (None, None), (7, 7.0)]

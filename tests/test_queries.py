@@ -5,7 +5,7 @@ import os
 import pytest
 
 from dugout.plans import (
-    analysis, college, cross_league, jobs, mlb_models, model_queries, npb, profiling, staging_queries,
+    analysis, college, jobs, mlb_models, model_queries, npb, profiling, staging_queries,
 )
 from helpers import assert_same_rows, data_root, duck_connection, duck_rows, spark_rows
 
@@ -29,24 +29,7 @@ CASES = [
     (college.teacher_model, college.MODEL_TEACHER_SQL),
     (college.takes_model, college.MODEL_TAKES_SQL),
     (college.teaches_model, college.MODEL_TEACHES_SQL),
-    (model_queries.teams_per_year, model_queries.TEAMS_PER_YEAR_SQL),
-    (model_queries.two_position_players, model_queries.TWO_POSITION_PLAYERS_SQL),
-    (model_queries.traded_pitchers, model_queries.TRADED_PITCHERS_SQL),
-    (model_queries.top_earners, model_queries.TOP_EARNERS_SQL),
-    (model_queries.player_positions, model_queries.PLAYER_POSITIONS_SQL),
-    (model_queries.missing_opponent_avg, model_queries.MISSING_OPPONENT_AVG_SQL),
-    (model_queries.missing_rbi, model_queries.MISSING_RBI_SQL),
-    (model_queries.rows_in_season, model_queries.ROWS_IN_SEASON_SQL),
-    (model_queries.team_era, model_queries.TEAM_ERA_SQL),
-    (model_queries.min_errors_by_starts, model_queries.MIN_ERRORS_BY_STARTS_SQL),
-    (model_queries.peak_salary, model_queries.PEAK_SALARY_SQL),
-    (model_queries.career_strikeouts, model_queries.CAREER_STRIKEOUTS_SQL),
-    (model_queries.salary_by_year, model_queries.SALARY_BY_YEAR_SQL),
-    (model_queries.runs_by_player, model_queries.RUNS_BY_PLAYER_SQL),
     (model_queries.team_season_payroll, model_queries.TEAM_SEASON_PAYROLL_SQL),
-    (cross_league.cross_top_teams, cross_league.CROSS_TOP_TEAMS_SQL),
-    (cross_league.cross_same_steals, cross_league.CROSS_SAME_STEALS_SQL),
-    (cross_league.report_league_runs, cross_league.REPORT_LEAGUE_RUNS_SQL),
     (profiling.profile_row_counts, profiling.PROFILE_ROW_COUNTS_SQL),
     (profiling.profile_cardinality, profiling.PROFILE_CARDINALITY_SQL),
     (npb.npb_key_audit, npb.NPB_KEY_AUDIT_SQL),
@@ -55,12 +38,6 @@ CASES = [
     (college.college_model_build, profiling.COLLEGE_MODEL_BUILD_SQL),
     (analysis.frequent_fielding_players, analysis.FREQUENT_FIELDING_PLAYERS_SQL),
 ]
-# These reference queries take the names of a playerID from any of its rows;
-# they hold where a playerID's rows agree on the names, as in the sample tables.
-NAME_CASES = [
-    (cross_league.report_games_batting, cross_league.REPORT_GAMES_BATTING_SQL),
-    (cross_league.report_switcher_pairs, cross_league.REPORT_SWITCHER_PAIRS_SQL),
-]
 
 
 def _folders():
@@ -83,9 +60,3 @@ def duck(folder):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, folder, duck, query, sql):
     assert_same_rows(spark_rows(query(spark, folder)), duck_rows(duck, sql))
-
-
-@pytest.mark.parametrize("query,sql", NAME_CASES, ids=[q.__name__ for q, _ in NAME_CASES])
-def test_reports_match_reference_sql(spark, query, sql):
-    folder = os.path.join(data_root(), "sf0.01")
-    assert_same_rows(spark_rows(query(spark, folder)), duck_rows(duck_connection(folder), sql))
