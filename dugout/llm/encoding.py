@@ -16,7 +16,7 @@ import re
 import numpy as np
 
 _WIDE_GAP = re.compile(r"\s \s")
-_KEPT_CHUNKS = 500_000   # about 100 MB
+_KEPT_CHUNKS = 1_500_000  # about 300 MB
 _KEPT_LENGTH = 64
 STEP_CHARS = 1_000_000   # texts handled at a time
 

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.encoding import chunk_encoder, text_steps
-from dugout.llm.words import word_hashes
+from dugout.llm.words import mix, word_hashes
 
 _VECTOR_BITS = 12
 _AXES = 3
 _AXIS_BITS = 10
+_RANGE_SAMPLE = 10_000
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -63,6 +64,27 @@ def curve_keys(texts: list[str | None]) -> np.ndarray:
     return hilbert_index(np.minimum((even * (1 << _AXIS_BITS)).astype(np.int64), (1 << _AXIS_BITS) - 1), _AXIS_BITS)
 
 
+def _spots(batch: pa.RecordBatch) -> np.ndarray:
+    """Where documents lie in the packing order: by curve key, and by a hash of their id where keys are equal."""
+    ids = mix(batch.column(0).fill_null(0).to_numpy().astype(np.uint64))
+    return (curve_keys(batch.column(1).to_pylist()) << 32) | (ids >> np.uint64(32)).astype(np.int64)
+
+
+def _range_bounds(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Places that cut the packing order into about equal ranges, from about ``_RANGE_SAMPLE`` documents.
+
+    The sample only balances the tasks; every document is packed whatever the bounds are.
+    """
+    def spots(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_spots(batch))], ["spot"])
+
+    share = min(1.0, _RANGE_SAMPLE / max(1, docs.select("doc_id").count()))
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    found = np.sort(sample.mapInArrow(spots, "spot long").toArrow().column(0).to_numpy())
+    return found[np.arange(1, ranges) * len(found) // ranges] if len(found) else found
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, id_col: str = "doc_id",
                    text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """One row for each piece of a document, with the sequence it lies in.
@@ -73,10 +95,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
     text counts as empty and rows that repeat an id are packed as documents of their own.  Other columns are
     ignored.
     """
-    def with_key(batches):
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _range_bounds(docs, ranges)
+
+    def with_range(batches):
         for batch in batches:
-            keys = curve_keys(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "key"])
+            spots = _spots(batch)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(spots), pa.array(np.searchsorted(bounds, spots), pa.int32())], ["doc_id", "text", "spot", "range"])
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join(f"{n} long" for n in names) + ", ids binary" * with_ids
@@ -127,7 +154,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
         if last:
             yield rows(last)
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(with_key, "doc_id long, text string, key long")
-            .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text")
+    return (docs.mapInArrow(with_range, "doc_id long, text string, spot long, range int")
+            .repartitionById(ranges, F.col("range")).sortWithinPartitions("spot", "doc_id", "text")
             .select("doc_id", "text").mapInArrow(pack, schema))

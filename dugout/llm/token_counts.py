@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dugout.llm.encoding import chunk_encoder, text_steps
 
 _GAP = re.compile(r"\s{2,}")
-_KEPT_CHUNKS = 400_000
+_KEPT_CHUNKS = 1_500_000
 _KEPT_LENGTH = 64
 _KEPT_JOINS = 1_000_000
 
