@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dugout.llm.decontamination import contaminated_documents
 from dugout.llm.encoding import tokenizer_path
 from dugout.llm.language import fit_languages, identify_languages
-from dugout.llm.learning import held_out
+from dugout.llm.learning import held_out, sample_by_label
 from dugout.llm.near_duplicates import near_duplicate_classes
 from dugout.llm.neighbours import nearest_neighbours
 from dugout.llm.packing import pack_documents
@@ -54,16 +54,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts and labels of the documents that classifiers may learn from."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    return labels.filter(~held_out(F.col("doc_id"))).join(docs, "doc_id")
+def labelled_documents(spark: SparkSession, data_dir: str, label: str, per_label: int) -> DataFrame:
+    """Texts of about ``per_label`` documents of each label, among those that classifiers may learn from.
+
+    The labels are sampled first, so the join sends a bounded table to the texts and moves no others.
+    """
+    labels = table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", label)
+    chosen = sample_by_label(labels, label, per_label)
+    return table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality; 0.3 is enough to be kept."""
-    model = fit_quality(labelled_documents(spark, data_dir))
+    model = fit_quality(labelled_documents(spark, data_dir, "quality", 2000))
     scores = score_quality(table(spark, data_dir, "documents"), model)
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -112,7 +115,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic."""
-    scores = score_toxicity(table(spark, data_dir, "documents"), fit_toxicity(labelled_documents(spark, data_dir)))
+    scores = score_toxicity(table(spark, data_dir, "documents"), fit_toxicity(labelled_documents(spark, data_dir, "toxic", 1000)))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
