@@ -81,14 +81,14 @@ class WeightedSampler:
 
     def draw(self, items: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One hash for each sample; two weighted sets agree in it as often as they are similar."""
-        logs, out = np.log(weights), np.zeros(len(self.factors), np.uint64)
+        logs, chosen, levels = np.log(weights), np.zeros(len(self.factors), np.int64), np.zeros(len(self.factors), np.int64)
         for k, factor in enumerate(self.factors):
             spot = ((items * factor) >> np.uint64(64 - _RANDOM_BITS)).astype(np.int64)
             r, beta = self.r[spot], self.beta[spot]
             level = np.floor(logs / r + beta)
             first = np.argmin(self.log_c[spot] - r * (level - beta + 1))
-            out[k] = items[first] + np.uint64(int(level[first]) & 0xFFFFFFFF) * np.uint64(0xC2B2AE3D27D4EB4F)
-        return mix(out)
+            chosen[k], levels[k] = first, level[first]
+        return mix(items[chosen] + levels.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 def _fingerprint(text: str | None, words: np.ndarray) -> bytes | None:

@@ -61,8 +61,9 @@ def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) ->
     lines = [b" " + b" ".join(w for w in doc if w in telling) + b" " for doc in toxic]
     pieces = [b" " + b" ".join(doc[i:i + 8]) + b" " for doc in ordinary for i in range(0, len(doc), 8)]
     random.Random(1).shuffle(pieces)
+    # Zstandard does not search a dictionary's last bytes, so both end with the carrier.
     common = _CARRIER + _dictionary(1024, pieces[:40_000])
-    return common, common + _dictionary(1024, [line for line in lines if len(line) > 2])
+    return common + _CARRIER, common + _dictionary(1024, [line for line in lines if len(line) > 2]) + _CARRIER
 
 
 class ToxicityModel:
