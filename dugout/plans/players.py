@@ -59,16 +59,14 @@ def _snapshots(spark: SparkSession, job: str, keyed: DataFrame, final: DataFrame
                root: str | None, run: str) -> str:
     """Write the keyed, grouped and final stages as JSON lines.
 
-    The grouped stage is the keyed records sorted by key and then by every
-    other column; a range sort spreads even a very large group over several
-    tasks while keeping its records contiguous.
+    The grouped stage is the keyed records, read back from their snapshot and
+    sorted by key and then by every column; a range sort spreads even a very
+    large group over several tasks while keeping its records contiguous.
     """
     base = snapshot_root(spark, job, root, run)
-    record = F.struct(*[F.col(c) for c in keyed.columns])
-    write_snapshot(keyed.select(F.col(key).alias("key"), record.alias("record")), f"{base}/keyed")
-    ordered = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in keyed.columns if c != key]
-    write_snapshot(keyed.orderBy(*ordered).select(F.col(key).alias("key"), record.alias("record")),
-                   f"{base}/grouped")
+    records = keyed.select(F.col(key).alias("key"), F.struct(*keyed.columns).alias("record"))
+    write_snapshot(records, f"{base}/keyed")
+    write_snapshot(spark.read.schema(records.schema).json(f"{base}/keyed").orderBy("key", "record"), f"{base}/grouped")
     write_snapshot(final, f"{base}/final")
     return base
 

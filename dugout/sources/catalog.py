@@ -5,7 +5,8 @@ publication writes every table of a job to a fresh folder named for the run,
 and only after all of them are written does it point the catalog entries at
 the new folders.  A failed job therefore leaves every table as it was, a rerun
 on the same input gives the same tables, and readers of the previous version
-are never disturbed.  Folders of earlier runs are left in place.
+are never disturbed.  Folders of earlier runs are left in place; those that no
+table points to any more can be deleted by whoever runs the jobs.
 """
 
 from __future__ import annotations
@@ -70,54 +71,69 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     that table is written hash-bucketed and sorted by the keys, so later joins
     and groupings on the keys read it already co-partitioned, with no
     exchange.  Returns the folder each table was written to.  If any write
-    fails, the folders and catalog entries written by this call are removed and
+    fails, the folders and catalog entries made by this call are removed and
     the error is raised before any published entry changes.
+
+    A table whose columns and buckets stay as they are is pointed at its new
+    folder in one step, so readers always find it.  A changed one is replaced.
+    Only external tables are replaced: a managed one would lose its data.
     """
     base = table_root(spark, root)
     run = run_id or new_run_id()
-    written: list[tuple[str, str, str | None]] = []
+    staged: dict[str, tuple[str, str]] = {}
     try:
         for name, df in tables.items():
             database, table = name.split(".", 1)
+            ensure_database(spark, database)
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table; it is not replaced")
             path = f"{base}/{database}/{table}/v{run}"
-            spec = (buckets or {}).get(name)
-            if spec is None:
-                df.write.mode("errorifexists").parquet(path)
-                written.append((name, path, None))
-            else:
-                count, keys = spec
-                ensure_database(spark, database)
-                staged = f"{database}.`{table}__v{run.replace('-', '_')}`"
-                (df.write.format("parquet").mode("errorifexists").option("path", path)
-                 .bucketBy(count, *keys).sortBy(*keys).saveAsTable(staged))
-                written.append((name, path, staged))
+            if path_exists(spark, path):
+                raise ValueError(f"{path} already exists")
+            entry = f"{database}.`{table}__v{run.replace('-', '_')}`"
+            staged[name] = path, entry
+            writer = df.write.format("parquet").option("path", path)
+            if name in (buckets or {}):
+                count, keys = buckets[name]
+                writer = writer.bucketBy(count, *keys).sortBy(*keys)
+            writer.saveAsTable(entry)
     except Exception:
-        for _, path, staged in written:
-            if staged:
-                spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        for path, entry in staged.values():
+            spark.sql(f"DROP TABLE IF EXISTS {entry}")
             _fs_delete(spark, path)
         raise
-    for name, path, staged in written:
-        database = name.split(".", 1)[0]
-        ensure_database(spark, database)
-        # Our tables are external, so dropping the entry keeps the earlier folder.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if staged:
-            spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    for name, (path, entry) in staged.items():
+        # The tables are external, so dropping an entry keeps its folder.
+        if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, entry):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE {entry}")
         else:
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return {name: path for name, path, _ in written}
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
+    return {name: path for name, (path, _) in staged.items()}
+
+
+def _layout(spark: SparkSession, name: str) -> tuple:
+    """Columns and buckets of a stored table."""
+    details = spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+    buckets = [(r.col_name, r.data_type) for r in details if r.col_name in ("Num Buckets", "Bucket Columns", "Sort Columns")]
+    return spark.table(name).schema, buckets
 
 
-def publish_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
-    """Publish each DataFrame as a session view that reads its inputs on every use."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+def publish_views(spark: SparkSession, views: Mapping[str, str]) -> None:
+    """Publish each query text as the lasting view ``database.view``, replacing an earlier one.
+
+    Other sessions of the same catalog can read the views; each use reads the
+    stored tables that the text names.
+    """
+    for name, query in views.items():
+        ensure_database(spark, name.split(".", 1)[0])
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """One JSON record per line, NULL fields written out, replacing the folder."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """One JSON record per line, NULL fields written out; the folder must be new."""
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def snapshot_root(spark: SparkSession, job: str, root: str | None = None, run_id: str | None = None) -> str:

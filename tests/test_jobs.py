@@ -1,6 +1,7 @@
 """Jobs that write tables: publication, CSV loads, rebuilds and snapshots."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from dugout.plans import college, cross_league, jobs, npb, players
 from dugout.sources.catalog import publish_tables
 from dugout.sources.csv import read_csv, sanitize_name
 from dugout.sources.schemas import staging_schema
-from helpers import sf_dir
+from helpers import assert_same_rows, data_root, sf_dir, spark_rows
 
 
 def test_sanitize_name():
@@ -119,10 +120,33 @@ def test_npb_ingest_from_csv_reruns(spark, tmp_dir):
 
 
 def test_cross_league_reports_publish(spark):
-    out = {r.report_name: r.rows for r in cross_league.cross_league_reports(spark, sf_dir("sf0.001"),
-                                                                             database="t_reports").collect()}
-    assert set(out) == {"games_batting", "league_runs", "switcher_pairs", "switchers"}
-    assert spark.table("v_switchers").count() == out["switchers"]
+    first, second = sf_dir("sf0.01"), sf_dir("sf0.001")
+    counts = {r.report_name: r.rows for r in cross_league.cross_league_reports(spark, first, database="t_reports").collect()}
+    cross_league.cross_league_reports(spark, second, database="t_other_reports")
+    x, other = cross_league.CrossLeague(spark, first), spark.newSession()
+    expected = {"v_games_batting": cross_league.games_batting(x), "v_league_runs": cross_league.league_runs(x),
+                "switcher_pairs": cross_league.switcher_pairs(x), "v_switchers": cross_league.switchers(cross_league.switcher_pairs(x))}
+    for name, rows in expected.items():
+        # Another session reads the reports, and those of a second database do not disturb them.
+        found = other.table(f"t_reports.{name}")
+        assert found.columns == rows.columns
+        assert_same_rows(spark_rows(found), spark_rows(rows))
+        assert counts[name.removeprefix("v_")] == rows.count() > 0
+
+
+def test_republished_table_keeps_its_entry_and_failures_leave_no_folder(spark, tmp_dir):
+    publish_tables(spark, {"t_swap.a": spark.range(3)}, root=tmp_dir)
+    publish_tables(spark, {"t_swap.a": spark.range(5)}, root=tmp_dir)
+    assert spark.table("t_swap.a").count() == 5 and len(spark.catalog.listTables("t_swap")) == 1
+    publish_tables(spark, {"t_swap.a": spark.range(2).selectExpr("id", "'x' AS v")}, root=tmp_dir)
+    assert spark.table("t_swap.a").columns == ["id", "v"]
+    with pytest.raises(Exception):
+        publish_tables(spark, {"t_swap.b": spark.range(3).select(F.raise_error(F.lit("made up")).alias("x"))}, root=tmp_dir)
+    assert not list(Path(tmp_dir, "t_swap", "b").glob("*"))
+    spark.range(4).write.saveAsTable("t_swap.managed")
+    with pytest.raises(ValueError):
+        publish_tables(spark, {"t_swap.managed": spark.range(1)}, root=tmp_dir)
+    assert spark.table("t_swap.managed").count() == 4
 
 
 def test_create_and_update_table(spark):
@@ -138,11 +162,25 @@ def test_create_and_update_table(spark):
     assert sorted(r.k for r in out.collect()) == [10, 20, 30]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_player_season_keys(spark, folder):
+    d = os.path.join(data_root(), folder)
+    jobs.npb_player_seasons(spark, d, database="t_seasons")
+    rows = jobs.npb_player_seasons(spark, d, database="t_seasons").collect()  # a rerun replaces the table
+    lines = {(r.Year, r.Team, r.LName, r.FName) for r in spark.read.parquet(os.path.join(d, "npb_batters.parquet")).collect()}
+
+    def key(*parts):
+        return None if None in parts else "".join(map(str, parts))
+
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        ((year, team, last, first, key(team, year), key(last, team, year) if first is None else key(last, first, team, year))
+         for year, team, last, first in lines), key=repr)
+
+
 def test_stored_models_are_bucketed_and_join_without_exchanging_sides(spark):
     import re
 
     from dugout.plans.mlb_models import MlbModels, StoredModels
-    from helpers import assert_same_rows, spark_rows
     d = sf_dir("sf0.001")
     # As many buckets as shuffle partitions (the default), so the key set's exchange matches the buckets.
     jobs.mlb_model_build(spark, d, database="t_bucketed")
