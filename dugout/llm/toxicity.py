@@ -2,11 +2,13 @@
 
 Two zstandard dictionaries are trained: one on ordinary text, one that adds what is characteristic of toxic
 text.  A text is cut into windows of one word each; a window that compresses much better with the toxic
-dictionary points to toxic language.  A document's evidence is its most telling window, and a threshold curve
-calibrated on labelled documents turns it into a probability.
+dictionary points to toxic language.  A document's evidence is what all of its windows save, in relation to its
+length, so a stem that recurs counts as well as an open insult.  A threshold curve calibrated on labelled
+documents turns it into a probability.
 
 Each window stands between two carriers that both dictionaries hold.  Without them zstandard would store so
-short an input as it is.
+short an input as it is.  Every byte is followed by a checksum of the word up to there, so words match from their
+beginning and not by endings that half the language shares, and a match outweighs the bytes that describe it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,11 @@ from dugout.llm.learning import logistic_fit, sample_by_label
 _WORD = re.compile(rb"[^\x00-\x26\x28-\x40\x5b-\x60\x7b-\x7f]+")  # letters, apostrophes and non-ASCII characters
 _CARRIER = b"<<compression window carrier>>"
 _KEPT_WINDOWS = 500_000
+_SHORTEST, _REPEATS = 5, 4  # bytes of a beginning with the space before it; occurrences that count in a document
+_LEAST_EXCESS = 4.5         # standard errors; among some 100,000 beginnings chance reaches about 4.3
+_TOXIC_BYTES = 1 << 15
+_LEAST_SAVING = 7           # bytes; less is noise of the encoding
+_FOLDS = 4
 
 
 def text_windows(text: str | None) -> list[bytes]:
@@ -34,6 +42,13 @@ def text_windows(text: str | None) -> list[bytes]:
     return _WORD.findall(text.lower().encode("utf-8", "replace")) if text else []
 
 
+def _rooted(word: bytes) -> bytes:
+    """A word, or its beginning, with each byte followed by a checksum of the word up to there."""
+    out = bytearray(2 * len(word))
+    out[::2], out[1::2] = word, bytes(accumulate(word, lambda check, byte: (37 * check + byte) & 255))
+    return bytes(out)
+
+
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
     """A trained dictionary's bytes; where there is too little text to train on, the text itself."""
     try:
@@ -42,28 +57,51 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> tuple[bytes, bytes]:
-    """(ordinary, toxic) dictionaries from the windows of labelled documents.
+def telling_beginnings(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+    """Words and beginnings of words that toxic documents repeat more than chance explains, the most telling last.
 
-    The toxic one is trained on the words that toxic documents have far more often than ordinary ones, in the
-    order of the texts.
+    Each document counts a beginning up to ``_REPEATS`` times.  Of nested ones the most telling is returned, and
+    the longest if several are.
     """
-    with_it, without = (Counter(w for doc in docs for w in set(doc)) for docs in (toxic, ordinary))
+    totals, squares = (Counter(), Counter()), (Counter(), Counter())
+    for total, square, docs in zip(totals, squares, (toxic, ordinary)):
+        for doc in docs:
+            found = Counter()
+            for word, count in Counter(doc).items():
+                word = b" " + word[:64] + b" "
+                for end in range(_SHORTEST, len(word) + 1):
+                    found[word[:end]] += count
+            for start, count in found.items():
+                count = min(count, _REPEATS)
+                total[start] += count
+                square[start] += count * count
     n, m = max(1, len(toxic)), max(1, len(ordinary))
 
-    def excess(word: bytes) -> float:
-        share = (with_it[word] + without[word]) / (n + m)
-        return (with_it[word] / n - without[word] / m) / math.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+    def excess(start: bytes) -> float:
+        a, b = totals[0][start] / n, totals[1][start] / m
+        spread = (squares[0][start] - n * a * a + squares[1][start] - m * b * b) / (n + m)
+        return (a - b) / math.sqrt(max(0.0, spread) * (1 / n + 1 / m) + 1e-9)
+
+    scores = {start: excess(start) for start, count in totals[0].items() if count >= 3}
+    scores = {start: score for start, score in scores.items() if score >= _LEAST_EXCESS}
+    weaker = set()
+    for start in scores:
+        for end in range(_SHORTEST, len(start)):
+            if start[:end] in scores:
+                weaker.add(start if scores[start] < scores[start[:end]] - 1e-6 else start[:end])
+    return sorted(scores.keys() - weaker, key=lambda start: (scores[start], start))
 
-    scores = {w: excess(w) for w, count in with_it.items() if count >= 3}
-    least = max(3.0, 0.4 * max(scores.values(), default=0))
-    telling = {w for w, s in scores.items() if s >= least}
-    lines = [b" " + b" ".join(w for w in doc if w in telling) + b" " for doc in toxic]
-    pieces = [b" " + b" ".join(doc[i:i + 8]) + b" " for doc in ordinary for i in range(0, len(doc), 8)]
+
+def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> tuple[bytes, bytes]:
+    """(ordinary, toxic) dictionaries from the windows of labelled documents; no telling word is in the ordinary one."""
+    telling = telling_beginnings(toxic, ordinary)
+    starts = tuple(telling)
+    coded = {w: b"" if w.startswith(starts) else _rooted(w) for w in {b" " + word + b" " for doc in ordinary for word in doc}}
+    pieces = [b"".join(coded[b" " + word + b" "] for word in doc[i:i + 8]) for doc in ordinary for i in range(0, len(doc), 8)]
     random.Random(1).shuffle(pieces)
     # Zstandard does not search a dictionary's last bytes, so both end with the carrier.
     common = _CARRIER + _dictionary(1024, pieces[:40_000])
-    return common + _CARRIER, common + _dictionary(1024, [line for line in lines if len(line) > 2]) + _CARRIER
+    return common + _CARRIER, common + b"".join(map(_rooted, telling))[-_TOXIC_BYTES:] + _CARRIER
 
 
 class ToxicityModel:
@@ -75,32 +113,33 @@ class ToxicityModel:
         return ToxicityModel, (self.dictionaries, self.slope, self.offset)
 
     def _saving(self, word: bytes) -> float:
-        """Bytes that the toxic dictionary saves on a window, as a share of its length."""
+        """Bytes that the toxic dictionary saves on a window, as a share of its length; 0 if they are few."""
         if self._compressors is None:
             parameters = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=64, dict_size=4096, min_match=4, write_content_size=False, write_checksum=False, write_dict_id=False)
+                3, source_size=64, dict_size=4096, min_match=6, strategy=zstandard.STRATEGY_LAZY2, search_log=6, chain_log=14, hash_log=14,
+                write_content_size=False, write_checksum=False, write_dict_id=False)
             self._compressors = []
             for content in self.dictionaries:
                 held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 held.precompute_compress(compression_params=parameters)
                 self._compressors.append(zstandard.ZstdCompressor(compression_params=parameters, dict_data=held))
-        window = _CARRIER + b" " + word + b" " + _CARRIER[:12]
+        window = _CARRIER + _rooted(b" " + word + b" ") + _CARRIER[:12]
         ordinary, toxic = (len(c.compress(window)) for c in self._compressors)
-        found = (ordinary - toxic) / (len(word) + 2)
+        found = (ordinary - toxic) / (2 * len(word) + 4) if ordinary - toxic >= _LEAST_SAVING else 0.0
         if len(self._kept) < _KEPT_WINDOWS and len(word) <= 64:
             self._kept[word] = found
         return found
 
     def evidence(self, windows: list[bytes]) -> float:
-        """The largest saving among a document's windows; 0 if there is none."""
-        kept, most = self._kept, 0.0
+        """The sum of the windows' savings divided by the square root of their number; 0 if there is none.
+
+        By chance the sum varies with that root, so texts of all lengths compare.
+        """
+        kept, total = self._kept, 0.0
         for word in windows:
             saving = kept.get(word)
-            if saving is None:
-                saving = self._saving(word)
-            if saving > most:
-                most = saving
-        return most
+            total += self._saving(word) if saving is None else saving
+        return total / math.sqrt(max(1, len(windows)))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.evidence(text_windows(text)) + self.offset))))
@@ -109,7 +148,7 @@ class ToxicityModel:
 def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", per_label: int = 1000) -> ToxicityModel | None:
     """Learn from about ``per_label`` documents of each label; None without documents of both.
 
-    Dictionaries of one half are calibrated on the other; the final ones use both.
+    Each part of the documents is scored with dictionaries of the others for the calibration; the final ones use all.
     """
     rows = sample_by_label(labelled.filter(F.col(text).isNotNull()), label, per_label).select(F.col(text), F.col(label)).collect()
     docs = sorted((r[0], int(r[1])) for r in rows)
@@ -121,9 +160,12 @@ def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text",
     def split(part):
         return [w for w, y in part if y], [w for w, y in part if not y]
 
-    half = ToxicityModel(train_dictionaries(*split(docs[::2])))
-    x = np.array([half.evidence(w) for w, _ in docs[1::2]])
-    return ToxicityModel(train_dictionaries(*split(docs)), *logistic_fit(x, np.array([y for _, y in docs[1::2]])))
+    found, labels = [], []
+    for k in range(_FOLDS):
+        model = ToxicityModel(train_dictionaries(*split([d for i, d in enumerate(docs) if i % _FOLDS != k])))
+        found += [model.evidence(w) for w, _ in docs[k::_FOLDS]]
+        labels += [y for _, y in docs[k::_FOLDS]]
+    return ToxicityModel(train_dictionaries(*split(docs)), *logistic_fit(np.array(found), np.array(labels)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
