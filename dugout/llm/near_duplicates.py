@@ -10,9 +10,11 @@ Steps, none of which gathers a group of unlimited size:
 
 1. Count, for hashed shingles, how many documents have them: a table of fixed size.
 2. Draw the samples.  Texts with equal words are copies; one of each stands for them from here on.
-3. Buckets of up to ``BUCKET`` texts are compared as they are.  Larger ones are split by each of the other
-   bands, and what is still larger is cut in pieces that share their first text, so they stay linked.
+3. Buckets of up to ``BUCKET`` texts are compared as they are.  Larger ones are first split by each of the other
+   bands and then in pieces that share their first text, which links most of what belongs together.
 4. A bucket reports a spanning set of its links, at most one for each text; connected components follow.
+5. Large buckets that still hold several components are cut in blocks, and each block is compared with every
+   other one unless both lie in the same component.  So every pair that shares a band is linked or compared.
 """
 
 from __future__ import annotations
@@ -150,11 +152,14 @@ def similar_in_bucket(ids: list[int], sets: list[bytes], rarity: np.ndarray, sim
 
 
 def _buckets(entries: DataFrame) -> DataFrame:
-    """(bucket, member) with buckets of 2 to ``BUCKET`` members, from (bands, member) of all texts."""
+    """(bucket, member, large) from (bands, member) of all texts.
+
+    Buckets that are not ``large`` have 2 to about ``BUCKET`` members.  Large ones are listed too, besides their parts.
+    """
     entries = entries.select("member", "bands", F.posexplode("bands").alias("band", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     entries = entries.join(sizes, "bucket")
-    whole = entries.filter(F.col("size") <= BUCKET).select("bucket", "member")
+    whole = entries.select("bucket", "member", (F.col("size") > BUCKET).alias("large"))
     # Each other band splits a large bucket; pairs of bands are taken once.
     parts = (entries.filter(F.col("size") > BUCKET)
              .select("member", "band", "bucket", F.posexplode("bands").alias("other", "value"))
@@ -165,31 +170,33 @@ def _buckets(entries: DataFrame) -> DataFrame:
     parts = parts.withColumn("piece", F.when(F.col("size") <= BUCKET, 0).otherwise(F.pmod(F.xxhash64("member"), pieces)))
     named = F.xxhash64("bucket", "piece").alias("bucket")
     parts = parts.select(named, F.explode(F.array("member", "first")).alias("member")).distinct()
-    return whole.unionAll(parts)
-
-
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
-    """(doc_id, class_id) for every row: the least id among the documents it is linked to, directly or not.
-
-    Texts with equal words are copies.  Texts without words are copies if they are equal; a null text is like no
-    other.  Rows that repeat an id share its class, and rows with a null id get a null class.  Other columns
-    are ignored.
-    """
-    spark = docs.sparkSession
-    folder = f"{checkpoint_dir(spark)}/near-duplicates-{uuid.uuid4().hex}"
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rarity = corpus_rarity(docs)
-    sketch_documents(docs, rarity).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    known = sketches.filter("doc_id is not null")
-
-    copies = known.filter("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("member"))
-    first = known.join(copies.select(F.col("member").alias("doc_id"), "copy"), ["doc_id", "copy"], "left_semi")
-    first = first.groupBy(F.col("doc_id").alias("member"), "copy").agg(F.first("bands").alias("bands")).drop("copy")
-    _buckets(first).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-
+    return whole.unionAll(parts.withColumn("large", F.lit(False)))
+
+
+def _block_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """(bucket, member): pairs of blocks of large buckets that cover every two members of different components."""
+    members = (large.join(roots.withColumnRenamed("vertex", "member"), "member", "left")
+               .select("bucket", "member", F.coalesce("root", "member").alias("root")))
+    open_ones = members.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a < b").select("bucket")
+    members = members.join(open_ones, "bucket")
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    # Components that fill a block have blocks of their own; the others share blocks.
+    half = BUCKET // 2
+    shared = sizes.filter(F.col("size") < half).groupBy("bucket").agg(F.sum("size").alias("shared"))
+    sizes = sizes.join(shared, "bucket", "left").withColumn("owner", F.when(F.col("size") >= half, F.col("root")))
+    count = F.ceil(F.when(F.col("owner").isNull(), F.col("shared")).otherwise(F.col("size")) / half)
+    members = (members.join(sizes.select("bucket", "root", "owner", count.alias("blocks")), ["bucket", "root"])
+               .select("bucket", "member", "owner", F.pmod(F.xxhash64("member"), "blocks").alias("number"))
+               .withColumn("block", F.xxhash64("owner", "number")))
+    blocks = members.select("bucket", "block", "owner").distinct()
+    other = blocks.select("bucket", F.col("block").alias("block2"), F.col("owner").alias("owner2"))
+    pairs = (blocks.join(other, "bucket").filter("block <= block2 and not (owner <=> owner2 and owner is not null)")
+             .select("bucket", F.xxhash64("bucket", "block", "block2").alias("pair"), F.explode(F.array_distinct(F.array("block", "block2"))).alias("block")))
+    return members.join(pairs, ["bucket", "block"]).select(F.col("pair").alias("bucket"), "member")
+
+
+def _verified_links(docs: DataFrame, buckets: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """(src, dst): links between similar texts of each bucket."""
     # A filter of fixed size spares most documents that share no bucket the way through the join.
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
     bits = (buckets.select(F.col("member").alias("doc_id")).select((spot + 1).alias("spot"))  # bitmaps count from 1
@@ -216,9 +223,42 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 
     sets = (docs.filter("doc_id is not null").select("doc_id", "text", spot.alias("spot"))
             .mapInArrow(shingles, "member long, shingles binary"))
-    links = buckets.join(sets, "member").groupBy("bucket").applyInArrow(compare, "src long, dst long")
-    links.distinct().write.parquet(f"{folder}/links")
-    roots = component_roots(spark.read.schema("src long, dst long").parquet(f"{folder}/links"))
+    found = buckets.join(sets, "member").groupBy("bucket").applyInArrow(compare, "src long, dst long")
+    return found.distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """(doc_id, class_id) for every row: the least id among the documents it is linked to, directly or not.
+
+    Texts with equal words are copies.  Texts without words are copies if they are equal; a null text is like no
+    other.  Rows that repeat an id share its class, and rows with a null id get a null class.  Other columns
+    are ignored.
+    """
+    spark = docs.sparkSession
+    folder = f"{checkpoint_dir(spark)}/near-duplicates-{uuid.uuid4().hex}"
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    rarity = corpus_rarity(docs)
+    sketch_documents(docs, rarity).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+    known = sketches.filter("doc_id is not null")
+
+    copies = known.filter("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("member"))
+    first = known.join(copies.select(F.col("member").alias("doc_id"), "copy"), ["doc_id", "copy"], "left_semi")
+    first = first.groupBy(F.col("doc_id").alias("member"), "copy").agg(F.first("bands").alias("bands")).drop("copy")
+    _buckets(first).write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+
+    _verified_links(docs, buckets.filter("not large").drop("large"), rarity, similarity).write.parquet(f"{folder}/links")
+    links = spark.read.schema("src long, dst long").parquet(f"{folder}/links")
+    roots = component_roots(links)
+    large = buckets.filter("large").drop("large")
+    if not large.isEmpty():
+        _block_pairs(large, roots).write.parquet(f"{folder}/blocks")
+        blocks = spark.read.schema("bucket long, member long").parquet(f"{folder}/blocks")
+        if not blocks.isEmpty():
+            _verified_links(docs, blocks, rarity, similarity).write.parquet(f"{folder}/more-links")
+            roots = component_roots(links.unionAll(spark.read.schema("src long, dst long").parquet(f"{folder}/more-links")))
 
     classes = (copies.join(roots.withColumnRenamed("vertex", "member"), "member", "left")
                .select("copy", F.coalesce("root", "member").alias("class_id")))
