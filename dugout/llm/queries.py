@@ -11,14 +11,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.alignment import align_documents
 from dugout.llm.decontamination import contaminated_documents
 from dugout.llm.encoding import tokenizer_path
+from dugout.llm.fingerprints import compare_with_splices
 from dugout.llm.language import fit_languages, identify_languages
 from dugout.llm.learning import held_out, sample_by_label
 from dugout.llm.near_duplicates import near_duplicate_classes
 from dugout.llm.neighbours import nearest_neighbours
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import fit_quality, score_quality
+from dugout.llm.search import search
 from dugout.llm.secrets import find_secrets, learn_formats
 from dugout.llm.token_counts import count_prefixes
 from dugout.llm.token_files import token_file_index, write_token_file
@@ -123,3 +126,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how near it is to a half-replaced version and to the next document."""
+    return compare_with_splices(table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in each document."""
+    return align_documents(table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                           tokenizer_path("piece_bpe_32k.model"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

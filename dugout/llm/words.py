@@ -36,32 +36,39 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _hash_slice(letters: np.ndarray) -> np.ndarray:
+def _spans(letters: np.ndarray, raw: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end.  With the ``raw`` bytes, each character from U+3000 on is a word of its own."""
+    inside = np.zeros(len(letters) + 2, np.int8)
+    inside[1:-1] = letters != 0
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if raw is not None and len(starts):
+        wide = np.flatnonzero(raw >= 0xE3)
+        after = wide + 3 + (raw[wide] >= 0xF0)
+        more = np.union1d(wide, after[after < len(letters)])
+        starts = np.union1d(starts, more[letters[more] != 0])
+        ends = np.union1d(ends, starts[1:][letters[starts[1:] - 1] != 0])
+    return starts, ends
+
+
+def _hash_slice(letters: np.ndarray, raw: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     global _UP, _DOWN
     n = len(letters)
     if n > len(_UP):  # a single word longer than a slice
         up, down = _powers(_BASE, n), _powers(_INVERSE, n)
     else:
         up, down = _UP, _DOWN
-    inside = np.zeros(n + 2, np.int8)
-    inside[1:-1] = letters != 0
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    starts, ends = _spans(letters, raw)
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return starts, np.empty(0, np.uint64)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(letters * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's words in order; none for a null text."""
-    if not text:
-        return np.empty(0, np.uint64)
-    letters = _LETTER[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    if len(letters) <= _SLICE:
-        return _hash_slice(letters)
-    parts, lo = [], 0
+def _all_words(raw: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word, found in slices that end between words."""
+    letters, found, lo = _LETTER[raw], [], 0
     while lo < len(letters):
         hi = min(lo + _SLICE, len(letters))
         if hi < len(letters):
@@ -71,9 +78,27 @@ def word_hashes(text: str | None) -> np.ndarray:
             else:
                 later = np.flatnonzero(letters[hi:] == 0)
                 hi = hi + int(later[0]) if len(later) else len(letters)
-        parts.append(_hash_slice(letters[lo:hi]))
+        starts, hashes = _hash_slice(letters[lo:hi], raw[lo:hi] if wide else None)
+        found.append((starts + lo, hashes))
         lo = hi
-    return np.concatenate(parts)
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    return tuple(np.concatenate([f[i] for f in found]) for i in range(2))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words in order; none for a null text."""
+    return _all_words(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8), False)[1]
+
+
+def batch_word_hashes(texts: list[str | None], wide: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, one text after another, and where each text's words start, with the total at the end.
+
+    With ``wide``, each character from U+3000 on is a word of its own, so scripts without spaces have words too.
+    """
+    raw = [(t or "").encode("utf-8", "replace") for t in texts]
+    starts, hashes = _all_words(np.frombuffer(b"\n".join(raw), np.uint8), wide)
+    return hashes, np.searchsorted(starts, np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)]))
 
 
 def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:
