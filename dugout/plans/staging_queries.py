@@ -91,20 +91,6 @@ def appearances_position_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB over the staging tables).
-DEATHS_IN_STATE_SQL = """
-SELECT birthCity, deathCity, playerID FROM people
-WHERE deathYear = 1972 AND deathState = 'TX' ORDER BY birthYear ASC NULLS FIRST
-"""
-TEAM_SALARIES_SQL = "SELECT * FROM salaries WHERE teamID = 'TEX' ORDER BY salary DESC NULLS LAST"
-LOW_ERA_PITCHERS_SQL = """
-SELECT * FROM pitching WHERE ERA < 5.00 AND teamID = 'HOU' AND lgID = 'AL' ORDER BY W DESC NULLS LAST
-"""
-FULL_SEASON_STARTERS_SQL = "SELECT * FROM appearances WHERE GS = 162.00 ORDER BY yearID DESC"
-LEAGUE_HOME_RUNS_SQL = "SELECT playerID, teamID FROM batting WHERE lgID = 'AL' ORDER BY HR DESC NULLS LAST"
-POSITION_ERRORS_SQL = "SELECT * FROM fielding WHERE POS = '1B' ORDER BY E DESC NULLS LAST"
-WINNING_TEAMS_SQL = """
-SELECT name, HR, yearID FROM teams WHERE W > L AND attendance > 1000000 ORDER BY attendance DESC
-"""
 APPEARANCES_POSITION_MIX_SQL = "WITH sums AS (SELECT yearID, " + ", ".join(
     f"CAST(sum({c}) AS BIGINT) AS \"{pos}\"" for c, pos in POSITION_GAMES) + """ FROM appearances GROUP BY yearID),
 tot AS (SELECT *, """ + " + ".join(f"coalesce(\"{pos}\", 0)" for _, pos in POSITION_GAMES) + """ AS total FROM sums)

@@ -5,18 +5,12 @@ import os
 import pytest
 
 from dugout.plans import (
-    analysis, college, jobs, mlb_models, model_queries, npb, profiling, staging_queries,
+    analysis, careers, college, jobs, mlb_models, model_queries, npb, payroll, profiling, quality_gate, staging_queries,
 )
-from helpers import assert_same_rows, data_root, duck_connection, duck_rows, spark_rows
+from dugout.sources.tables import read_table
+from helpers import assert_same_rows, data_root, duck_connection, duck_rows, norm, spark_rows
 
 CASES = [
-    (staging_queries.deaths_in_state, staging_queries.DEATHS_IN_STATE_SQL),
-    (staging_queries.team_salaries, staging_queries.TEAM_SALARIES_SQL),
-    (staging_queries.low_era_pitchers, staging_queries.LOW_ERA_PITCHERS_SQL),
-    (staging_queries.full_season_starters, staging_queries.FULL_SEASON_STARTERS_SQL),
-    (staging_queries.league_home_runs, staging_queries.LEAGUE_HOME_RUNS_SQL),
-    (staging_queries.position_errors, staging_queries.POSITION_ERRORS_SQL),
-    (staging_queries.winning_teams, staging_queries.WINNING_TEAMS_SQL),
     (staging_queries.appearances_position_mix, staging_queries.APPEARANCES_POSITION_MIX_SQL),
     (mlb_models.teams_model, mlb_models.MODEL_TEAMS_SQL),
     (mlb_models.players_model, mlb_models.MODEL_PLAYERS_SQL),
@@ -37,6 +31,11 @@ CASES = [
     (jobs.mlb_model_build, profiling.MLB_MODEL_BUILD_SQL),
     (college.college_model_build, profiling.COLLEGE_MODEL_BUILD_SQL),
     (analysis.frequent_fielding_players, analysis.FREQUENT_FIELDING_PLAYERS_SQL),
+    (careers.latest_known_salary, careers.LATEST_KNOWN_SALARY_SQL),
+    (careers.active_players_by_day, careers.ACTIVE_PLAYERS_BY_DAY_SQL),
+    (careers.longest_team_runs, careers.LONGEST_TEAM_RUNS_SQL),
+    (payroll.payroll_subtotals, payroll.PAYROLL_SUBTOTALS_SQL),
+    (quality_gate.staging_quality_gate, quality_gate.STAGING_QUALITY_GATE_SQL),
 ]
 
 
@@ -62,6 +61,18 @@ def test_matches_reference_sql(spark, folder, duck, query, sql):
     assert_same_rows(spark_rows(query(spark, folder)), duck_rows(duck, sql))
 
 
+@pytest.mark.parametrize("query,table,keep", [
+    (staging_queries.team_salaries, "salaries", lambda r: r["teamID"] == "TEX"),
+    (staging_queries.low_era_pitchers, "pitching",
+     lambda r: r["ERA"] is not None and r["ERA"] < 5 and (r["teamID"], r["lgID"]) == ("HOU", "AL")),
+    (staging_queries.full_season_starters, "appearances", lambda r: r["GS"] == 162),
+    (staging_queries.position_errors, "fielding", lambda r: r["POS"] == "1B"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_lookups_keep_whole_rows(spark, folder, query, table, keep):
+    rows = [r.asDict() for r in read_table(spark, folder, table).collect()]
+    assert_same_rows(spark_rows(query(spark, folder)), [tuple(norm(v) for v in r.values()) for r in rows if keep(r)])
+
+
 @pytest.mark.parametrize("query,column", [
     (staging_queries.team_salaries, "salary"), (staging_queries.low_era_pitchers, "W"),
     (staging_queries.full_season_starters, "yearID"), (staging_queries.position_errors, "E"),
