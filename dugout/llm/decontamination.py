@@ -53,8 +53,8 @@ def _with_fingerprints(texts: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all columns, in which no window of a benchmark item occurs."""
     found = contaminated_documents(docs, benchmark, id_col, text_col).filter("n_hit > 0")
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    return docs.withColumn("_key", key).join(found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").drop("_key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"))  # any column names may occur in ``docs``
+    return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -64,7 +64,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     A window is ``WINDOW`` words in a row of a benchmark item, or all words of a shorter one.  ``n_hit`` counts
     the document's words inside any occurrence of a window and ``items`` lists, sorted as strings, the ids of
     items with occurring windows.  A null or wordless text has no words and no hits.  Repeated rows are each
-    reported; items with a null id count for hits and are not listed.
+    reported; items with a null id count for hits and are not listed.  Texts of any length are searched whole, and other
+    columns are ignored.
     """
     folder = f"{checkpoint_dir(docs.sparkSession)}/decontamination-{uuid.uuid4().hex}"
     doc_id, text = F.col(id_col), F.col(text_col)

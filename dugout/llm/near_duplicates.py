@@ -270,7 +270,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id names their class; one row where an id is repeated, all rows without an id."""
     classes = near_duplicate_classes(docs, similarity, id_col, text_col)
-    named = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
-    first = classes.filter("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(first, id_col, "left_semi").withColumn("_row", F.row_number().over(named)).filter("_row = 1").drop("_row")
+    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text"))
+    numbered = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))  # any column names may occur in ``docs``
+    kept = rows.join(first, "doc_id", "left_semi").withColumn("number", numbered).filter("number = 1").select("row.*")
     return kept.unionByName(docs.filter(F.col(id_col).isNull()))
