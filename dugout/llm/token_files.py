@@ -103,7 +103,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id
     """Encode every text, append ``end_id``, and write all ids to ``path`` in ascending ``id_col`` order.
 
     A null text counts as empty.  Rows that repeat an id are all kept, ordered by text; null ids come first.
-    Other columns are ignored.  ``path`` must not exist.
+    Texts of any length are encoded whole and other columns are ignored.  ``path`` must not exist.
     """
     def encode(batches):
         encoder, part, first = chunk_encoder(tokenizer), TaskContext.get().partitionId(), 0
@@ -162,4 +162,5 @@ def _decoded(spark: SparkSession, path: str, schema: str, columns, names: list[s
                     [pa.array(r["doc_ids"], pa.int64()), pa.array(starts + r["part_start"], pa.int64()),
                      *(made if isinstance(made, tuple) else [made])], ["doc_id", "start", *names])
 
-    return rows.join(parts, "part").mapInArrow(decode, schema)
+    # ``parts`` has one row for each task that wrote the file, so it goes to the ids and not they to it.
+    return rows.join(F.broadcast(parts), "part").mapInArrow(decode, schema)
