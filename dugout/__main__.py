@@ -13,7 +13,8 @@ import argparse
 import sys
 
 from dugout.plans import (
-    analysis, college, cross_league, jobs, mlb_models, model_queries, npb, players, profiling, staging_queries,
+    analysis, careers, college, cross_league, jobs, mlb_models, model_queries, npb, payroll, players, profiling,
+    quality_gate, shared_players, staging_queries,
 )
 from dugout.session import build_session
 
@@ -35,7 +36,9 @@ QUERIES = {
         model_queries.runs_by_player, model_queries.team_season_payroll,
         cross_league.cross_same_games, cross_league.cross_top_teams, cross_league.cross_same_steals,
         cross_league.report_games_batting, cross_league.report_league_runs, cross_league.report_switcher_pairs,
-        cross_league.report_switchers, cross_league.cross_league_reports,
+        cross_league.report_switchers, cross_league.cross_league_reports, cross_league.cross_league_near_names,
+        careers.latest_known_salary, careers.active_players_by_day, careers.longest_team_runs,
+        payroll.payroll_subtotals, shared_players.shared_team_players, quality_gate.staging_quality_gate,
         players.clean_birth_countries, players.compose_birth_dates,
         jobs.mlb_model_build, jobs.player_stats_build,
         profiling.profile_row_counts, profiling.profile_cardinality, profiling.approx_distinct_profile,

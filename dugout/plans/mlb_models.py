@@ -2,8 +2,8 @@
 
 Each model is a projection with safe casts followed by a distinct, so exact
 repeats collapse (NULLs compare equal) after the casts, and each adds its row
-key.  Distinct runs as a two-phase hash aggregate over whole rows, so repeats
-are dropped map-side and no single key becomes a hot group.
+key.  Rows are distributed by their natural key before repeats are dropped, so
+later joins on the key need no further exchange.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from dugout.plans import college, cross_league, jobs, npb, players
 from dugout.sources.catalog import publish_tables
 from dugout.sources.csv import read_csv, sanitize_name
 from dugout.sources.schemas import staging_schema
+from dugout.sources.tables import read_table
 from helpers import assert_same_rows, data_root, sf_dir, spark_rows
 
 
@@ -99,8 +100,38 @@ def test_cleaning_jobs_write_table_and_snapshots(spark):
     assert {"keyed", "grouped", "final"} <= set(os.listdir(os.path.join(snaps, run)))
     dob = players.compose_birth_dates(spark, d, database="t_clean")
     assert dob.filter(F.col("dob").isNull()).count() == 0
-    cleaned = npb.standardize_npb_teams(spark, d, database="t_npb")
+    # Every cleaned row is one source row with its country spelled out.
+    kept = [c for c in out.columns if c != "birthCountry"]
+    assert out.select(kept).exceptAll(read_table(spark, d, "people").select(kept).distinct()).count() == 0
+
+
+def test_npb_cleaning_stores_three_snapshots(spark):
+    cleaned = npb.standardize_npb_teams(spark, sf_dir("sf0.001"), database="t_npb")
     assert len(cleaned.columns) == 45
+    snaps = os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "dugout", "snapshots", "standardize_npb_teams")
+    run = os.path.join(snaps, sorted(os.listdir(snaps))[-1])
+    rows = sorted(map(tuple, cleaned.collect()), key=repr)
+    assert sorted(map(tuple, spark.read.schema(cleaned.schema).json(f"{run}/final").collect()), key=repr) == rows
+    for stage in ("keyed", "grouped"):
+        stored = spark.read.schema(f"Year bigint, index bigint, record struct<{', '.join(f'{c}: {t}' for c, t in cleaned.dtypes)}>").json(f"{run}/{stage}")
+        assert stored.filter("not (Year <=> record.Year and index <=> record.index)").count() == 0
+        assert sorted(map(tuple, stored.select("record.*").collect()), key=repr) == rows
+
+
+@pytest.mark.parametrize("given,expected", [
+    (("x", "Marines"), ("Chiba", "CM", "P")), (("x", "Dragons"), ("Nagoya", "ND", "C")), (("x", "Tigers"), ("Nishinomiya", "NT", "C")),
+    (("x", "Hawks"), ("Fukuoka", "FH", "P")), (("x", "Carp"), ("Hiroshima", "HC", "C")), (("x", "Bay Stars"), ("Yokohama", "YBS", "C")),
+    (("x", "Whales"), ("Yokohama", "YW", "old")), (("Yomiuri", "Giants"), ("Yomiuri", "YG", "C")), (("Kintetsu", "x"), ("Osaka", "OB", "P")),
+    (("Osaka Kintetsu", "x"), ("Osaka", "OB", "P")), (("x", "Fighters"), ("Sapporo", "SF", "P")), (("Sankei", "Atoms"), ("Tokyo", "TA", "old")),
+    (("Sankei", "Swallows"), ("Tokyo", "TS", "C")), (("x", "Lions"), ("Tokorozawa", "TL", "P")), (("Orix", "Blue Wave"), ("Kobe", "KBW", "P")),
+    (("Orix", "Buffaloes"), ("Osaka", "OB", "P")), (("Orix", "x"), ("Orix", "old", "old")), (("Rakuten", "x"), ("Sendai", "SGE", "P")),
+    ((None, None), (None, "old", "old")),
+], ids=str)
+def test_team_rules(spark, given, expected):
+    line = npb.jbat(spark, sf_dir("sf0.001")).limit(1)
+    changed = {"City": given[0], "Team": given[1], "TeamID": "old", "LG": "old"}
+    (row,) = npb.standardize_teams(line.withColumns({c: F.lit(v).cast("string") for c, v in changed.items()})).collect()
+    assert (row.City, row.TeamID, row.LG) == expected and row.tyID == f"{row.TeamID}{row.Year}"
 
 
 def test_npb_ingest_from_csv_reruns(spark, tmp_dir):

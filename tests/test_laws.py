@@ -84,6 +84,12 @@ def test_cross_same_games_pairs_qualify(spark, folder):
     out = cross_league.cross_same_games(spark, folder).collect()
     assert len(out) == 10
     assert all(r.b_g == r.g and r.b_g > 100 for r in out)
+    con = duck_connection(folder)
+    for r in out:  # one season holds both lines
+        found = con.execute("""SELECT count(*) FROM batting b JOIN npb_batters j ON b.yearID = j.Year AND b.G = j.G
+            WHERE b.G = ? AND starts_with(?, b.playerID || b.yearID || b.stint) AND j.FName IS NOT DISTINCT FROM ? AND j.LName IS NOT DISTINCT FROM ?""",
+                            [r.b_g, r.pyspID, r.FName, r.LName]).fetchone()[0]
+        assert found
 
 
 def test_approx_salary_quantiles(spark, folder):
@@ -168,21 +174,20 @@ def test_salary_skill_fit(spark, folder):
     con = duck_connection(folder)
     sql = """
       WITH s AS (SELECT DISTINCT playerID, yearID, teamID, lgID, salary FROM salaries),
-           b AS (SELECT DISTINCT * FROM batting)
+           b AS (SELECT DISTINCT * REPLACE (TRY_CAST(trim(IBB) AS BIGINT) AS IBB, TRY_CAST(trim(HBP) AS BIGINT) AS HBP,
+                                            TRY_CAST(trim(SH) AS BIGINT) AS SH, TRY_CAST(trim(SF) AS BIGINT) AS SF) FROM batting)
       SELECT ln(s.salary), b.H, b.HR, b.RBI, b.BB, b.SO, b.SB, b.yearID
       FROM s JOIN b ON s.playerID = b.playerID AND s.yearID = b.yearID AND s.teamID = b.teamID
       WHERE s.salary > 0 AND b.H IS NOT NULL AND b.HR IS NOT NULL AND b.RBI IS NOT NULL AND b.BB IS NOT NULL
         AND b.SO IS NOT NULL AND b.SB IS NOT NULL"""
     data = np.array(con.execute(sql).fetchall(), dtype=float)
-    # Distinct batting rows in the staging order stand for the distinct batters rows: the casts the
-    # batters model applies touch none of the columns used here, only IBB, HBP, SH and SF.
     out = {r.term: r for r in analysis.salary_skill_fit(spark, folder).collect()}
     x = np.column_stack([np.ones(len(data)), data[:, 1:]])
     coef, *_ = np.linalg.lstsq(x, data[:, 0], rcond=None)
     names = ["intercept", "H", "HR", "RBI", "BB", "SO", "SB", "yearID"]
     pred_ours = x @ np.array([out[n].coefficient for n in names])
     pred_ref = x @ coef
-    assert all(out[n].rows_used >= len(data) for n in names)
+    assert all(out[n].rows_used == len(data) for n in names)
     assert np.allclose(pred_ours, pred_ref, atol=1e-6 * np.abs(pred_ref).max() + 1e-6)
 
 
