@@ -1,14 +1,16 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one that adds what is characteristic of toxic
-text.  A text is cut into windows of one word each; a window that compresses much better with the toxic
-dictionary points to toxic language.  A document's evidence is what all of its windows save, in relation to its
-length, so a stem that recurs counts as well as an open insult.  A threshold curve calibrated on labelled
-documents turns it into a probability.
-
-Each window stands between two carriers that both dictionaries hold.  Without them zstandard would store so
-short an input as it is.  Every byte is followed by a checksum of the word up to there, so words match from their
-beginning and not by endings that half the language shares, and a match outweighs the bytes that describe it.
+Zstandard dictionaries are trained on toxic and on ordinary text.  A text is cut into windows of a few words, and
+each window is compressed with either dictionary.  One that gets much shorter with the toxic dictionary points to
+toxic language.  A document's evidence is what its windows save, in relation to its length; a curve calibrated on
+labelled documents that the dictionaries have not seen turns it into a probability.
+
+Most of toxic text is ordinary language.  Both dictionaries therefore begin with the same part, trained on ordinary
+text, so common words cost the same in both and only what toxic texts repeat makes a difference.
+
+Windows are coded for the comparison.  Each stands between two carriers that both dictionaries hold, as zstandard
+would store so short an input as it is.  Every byte is followed by a checksum of the word up to there, so words match
+from their beginning and not by endings that half the language shares.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,151 +29,149 @@ from pyspark.sql import functions as F
 
 from dugout.llm.learning import logistic_fit, sample_by_label
 
-_WORD = re.compile(rb"[^\x00-\x26\x28-\x40\x5b-\x60\x7b-\x7f]+")  # letters, apostrophes and non-ASCII characters
+# Letters, apostrophes and non-ASCII characters; a longer word counts as several.
+_WORD = re.compile(rb"[^\x00-\x26\x28-\x40\x5b-\x60\x7b-\x7f]{1,64}")
+_WINDOW = 2                 # words
+_SLICE = _WINDOW * 10_000   # words coded at a time, so very long texts need little more memory than short ones
 _CARRIER = b"<<compression window carrier>>"
-_KEPT_WINDOWS = 500_000
-_SHORTEST, _REPEATS = 5, 4  # bytes of a beginning with the space before it; occurrences that count in a document
-_LEAST_EXCESS = 4.5         # standard errors; among some 100,000 beginnings chance reaches about 4.3
-_TOXIC_BYTES = 1 << 15
-_LEAST_SAVING = 7           # bytes; less is noise of the encoding
+_COMMON_BYTES, _OWN_BYTES = 16_384, 4_096
+_NOISE = 5                  # bytes; windows differ by as much without a reason
 _FOLDS = 4
-
-
-def text_windows(text: str | None) -> list[bytes]:
-    """The lower-cased words of a text."""
-    return _WORD.findall(text.lower().encode("utf-8", "replace")) if text else []
-
-
-def _rooted(word: bytes) -> bytes:
-    """A word, or its beginning, with each byte followed by a checksum of the word up to there."""
-    out = bytearray(2 * len(word))
-    out[::2], out[1::2] = word, bytes(accumulate(word, lambda check, byte: (37 * check + byte) & 255))
-    return bytes(out)
+_UP = np.cumprod(np.array([1] + [37] * 63, np.uint8), dtype=np.uint8)  # powers of 37 modulo 256 repeat after 64
+_DOWN = _UP[-np.arange(64)]                                            # and these are their inverses
+
+
+def _coded(words: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """Words with a space on both sides and each byte followed by its word's checksum so far; and where words end."""
+    raw = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+    turn = np.arange(len(raw)) & 63
+    sums = np.concatenate([np.zeros(1, np.uint8), np.cumsum(raw * _DOWN[turn], dtype=np.uint8)])
+    out = np.empty(2 * len(raw), np.uint8)
+    out[::2], out[1::2] = raw, (sums[1:] - np.repeat(sums[ends - sizes], sizes)) * _UP[turn]
+    return out.tobytes(), 2 * ends
+
+
+def text_windows(text: str | None) -> Iterator[bytes]:
+    """A text's words in lower case, coded, a few at a time; every word is in exactly one window."""
+    found = _WORD.finditer(text.lower().encode("utf-8", "replace")) if text else iter(())
+    while words := [m[0] for m in islice(found, _SLICE)]:
+        coded, ends = _coded(words)
+        last = ends[_WINDOW - 1::_WINDOW].tolist()
+        if len(words) % _WINDOW:
+            last.append(len(coded))
+        start = 0
+        for end in last:
+            yield coded[start:end]
+            start = end
+
+
+def spread_windows(text: str | None, limit: int) -> list[bytes]:
+    """At most ``limit`` windows, from all over the text."""
+    total = sum(1 for _ in text_windows(text))
+    step = max(1, math.ceil(total / limit))
+    return list(islice(text_windows(text), 0, None, step))
 
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
-    """A trained dictionary's bytes; where there is too little text to train on, the text itself."""
+    """A dictionary trained on the samples; where they are too few to train on, the samples themselves."""
     try:
-        return zstandard.train_dictionary(size, samples * (1 + 20_000 // max(1, len(samples)))).as_bytes()
+        return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-size:]
 
 
-def telling_beginnings(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
-    """Words and beginnings of words that toxic documents repeat more than chance explains, the most telling last.
+def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> tuple[bytes, bytes]:
+    """(ordinary, toxic) dictionaries from the windows of labelled documents.
 
-    Each document counts a beginning up to ``_REPEATS`` times.  Of nested ones the most telling is returned, and
-    the longest if several are.
+    Half of the ordinary documents make the common part, the others what the ordinary dictionary has of its own, so
+    both dictionaries' own parts come from documents that the common part does not know.
     """
-    totals, squares = (Counter(), Counter()), (Counter(), Counter())
-    for total, square, docs in zip(totals, squares, (toxic, ordinary)):
-        for doc in docs:
-            found = Counter()
-            for word, count in Counter(doc).items():
-                word = b" " + word[:64] + b" "
-                for end in range(_SHORTEST, len(word) + 1):
-                    found[word[:end]] += count
-            for start, count in found.items():
-                count = min(count, _REPEATS)
-                total[start] += count
-                square[start] += count * count
-    n, m = max(1, len(toxic)), max(1, len(ordinary))
-
-    def excess(start: bytes) -> float:
-        a, b = totals[0][start] / n, totals[1][start] / m
-        spread = (squares[0][start] - n * a * a + squares[1][start] - m * b * b) / (n + m)
-        return (a - b) / math.sqrt(max(0.0, spread) * (1 / n + 1 / m) + 1e-9)
-
-    scores = {start: excess(start) for start, count in totals[0].items() if count >= 3}
-    scores = {start: score for start, score in scores.items() if score >= _LEAST_EXCESS}
-    weaker = set()
-    for start in scores:
-        for end in range(_SHORTEST, len(start)):
-            if start[:end] in scores:
-                weaker.add(start if scores[start] < scores[start[:end]] - 1e-6 else start[:end])
-    return sorted(scores.keys() - weaker, key=lambda start: (scores[start], start))
-
+    def shuffled(docs):
+        windows = [w for doc in docs for w in doc]
+        random.Random(1).shuffle(windows)
+        return windows
 
-def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> tuple[bytes, bytes]:
-    """(ordinary, toxic) dictionaries from the windows of labelled documents; no telling word is in the ordinary one."""
-    telling = telling_beginnings(toxic, ordinary)
-    starts = tuple(telling)
-    coded = {w: b"" if w.startswith(starts) else _rooted(w) for w in {b" " + word + b" " for doc in ordinary for word in doc}}
-    pieces = [b"".join(coded[b" " + word + b" "] for word in doc[i:i + 8]) for doc in ordinary for i in range(0, len(doc), 8)]
-    random.Random(1).shuffle(pieces)
+    common = _CARRIER + _dictionary(_COMMON_BYTES, shuffled(ordinary[::2]))
     # Zstandard does not search a dictionary's last bytes, so both end with the carrier.
-    common = _CARRIER + _dictionary(1024, pieces[:40_000])
-    return common + _CARRIER, common + b"".join(map(_rooted, telling))[-_TOXIC_BYTES:] + _CARRIER
+    return tuple(common + _dictionary(_OWN_BYTES, shuffled(docs)) + _CARRIER for docs in (ordinary[1::2], toxic))
 
 
 class ToxicityModel:
     def __init__(self, dictionaries: tuple[bytes, bytes], slope: float = 1.0, offset: float = 0.0):
         self.dictionaries, self.slope, self.offset = dictionaries, slope, offset
-        self._compressors, self._kept = None, {}
+        self._compressors = None
 
     def __reduce__(self):
         return ToxicityModel, (self.dictionaries, self.slope, self.offset)
 
-    def _saving(self, word: bytes) -> float:
-        """Bytes that the toxic dictionary saves on a window, as a share of its length; 0 if they are few."""
-        if self._compressors is None:
-            parameters = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=64, dict_size=4096, min_match=6, strategy=zstandard.STRATEGY_LAZY2, search_log=6, chain_log=14, hash_log=14,
-                write_content_size=False, write_checksum=False, write_dict_id=False)
-            self._compressors = []
-            for content in self.dictionaries:
-                held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                held.precompute_compress(compression_params=parameters)
-                self._compressors.append(zstandard.ZstdCompressor(compression_params=parameters, dict_data=held))
-        window = _CARRIER + _rooted(b" " + word + b" ") + _CARRIER[:12]
-        ordinary, toxic = (len(c.compress(window)) for c in self._compressors)
-        found = (ordinary - toxic) / (2 * len(word) + 4) if ordinary - toxic >= _LEAST_SAVING else 0.0
-        if len(self._kept) < _KEPT_WINDOWS and len(word) <= 64:
-            self._kept[word] = found
-        return found
-
-    def evidence(self, windows: list[bytes]) -> float:
-        """The sum of the windows' savings divided by the square root of their number; 0 if there is none.
-
-        By chance the sum varies with that root, so texts of all lengths compare.
+    def _prepare(self) -> list:
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            3, source_size=256, dict_size=_COMMON_BYTES + _OWN_BYTES, min_match=6, strategy=zstandard.STRATEGY_LAZY2,
+            search_log=6, chain_log=16, hash_log=16, write_content_size=False, write_checksum=False, write_dict_id=False)
+        self._compressors = []
+        for content in self.dictionaries:
+            held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            held.precompute_compress(compression_params=parameters)
+            self._compressors.append(zstandard.ZstdCompressor(compression_params=parameters, dict_data=held).compress)
+        return self._compressors
+
+    def evidence(self, windows: Iterator[bytes] | list[bytes]) -> float:
+        """Bytes that the toxic dictionary saves beyond noise, over the square root of the number of windows.
+
+        By chance the sum varies with that root, so texts of all lengths compare.  0 if there is no window.
         """
-        kept, total = self._kept, 0.0
-        for word in windows:
-            saving = kept.get(word)
-            total += self._saving(word) if saving is None else saving
-        return total / math.sqrt(max(1, len(windows)))
+        ordinary, toxic = self._compressors or self._prepare()
+        n = total = 0
+        for window in windows:
+            window = _CARRIER + window + _CARRIER[:12]
+            saving = len(ordinary(window)) - len(toxic(window)) - _NOISE
+            n += 1
+            if saving > 0:
+                total += saving
+        return total / math.sqrt(max(1, n))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.evidence(text_windows(text)) + self.offset))))
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", per_label: int = 1000) -> ToxicityModel | None:
-    """Learn from about ``per_label`` documents of each label; None without documents of both.
+def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", per_label: int = 1000,
+                 windows: int = 400) -> ToxicityModel | None:
+    """Learn from about ``per_label`` documents of each label and up to ``windows`` windows from all over each.
 
-    Each part of the documents is scored with dictionaries of the others for the calibration; the final ones use all.
+    None without documents of both labels.  Each part of the documents is scored with dictionaries of the others for
+    the calibration; the final dictionaries use all.
     """
-    rows = sample_by_label(labelled.filter(F.col(text).isNotNull()), label, per_label).select(F.col(text), F.col(label)).collect()
-    docs = sorted((r[0], int(r[1])) for r in rows)
+    def sample(batches):
+        for batch in batches:
+            found = [spread_windows(t, windows) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.binary()))], ["label", "windows"])
+
+    chosen = sample_by_label(labelled.filter(F.col(text).isNotNull()), label, per_label)
+    rows = (chosen.select(F.col(label).cast("int"), F.col(text).cast("string"))
+            .mapInArrow(sample, "label int, windows array<binary>").toArrow())
+    docs = sorted(zip(rows.column(1).to_pylist(), rows.column(0).to_pylist()))
     random.Random(2).shuffle(docs)
-    docs = [(text_windows(t), y) for t, y in docs]
     if len({y for _, y in docs}) < 2:
         return None
 
-    def split(part):
-        return [w for w, y in part if y], [w for w, y in part if not y]
+    def train(part):
+        return train_dictionaries([w for w, y in part if y], [w for w, y in part if not y])
 
     found, labels = [], []
     for k in range(_FOLDS):
-        model = ToxicityModel(train_dictionaries(*split([d for i, d in enumerate(docs) if i % _FOLDS != k])))
+        model = ToxicityModel(train([d for i, d in enumerate(docs) if i % _FOLDS != k]))
         found += [model.evidence(w) for w, _ in docs[k::_FOLDS]]
         labels += [y for _, y in docs[k::_FOLDS]]
-    return ToxicityModel(train_dictionaries(*split(docs)), *logistic_fit(np.array(found), np.array(labels)))
+    return ToxicityModel(train(docs), *logistic_fit(np.array(found), np.array(labels)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, score): the probability that each whole text is toxic.
+    """(doc_id, score): the probability that each whole text is toxic; other columns are left out.
 
-    Null, empty and wordless texts have no evidence and get the lowest score; without a model all get 0.
+    Null, empty and wordless texts have no evidence and get the lowest score; without a model all get 0.  Repeated
+    rows are scored each.  Very long texts are coded in parts, with the same score.
     """
     def score(batches):
         for batch in batches:
