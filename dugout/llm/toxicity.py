@@ -35,6 +35,7 @@ _WINDOW = 2                 # words
 _SLICE = _WINDOW * 10_000   # words coded at a time, so very long texts need little more memory than short ones
 _CARRIER = b"<<compression window carrier>>"
 _COMMON_BYTES, _OWN_BYTES = 16_384, 4_096
+_SHARE = 100
 _NOISE = 5                  # bytes; windows differ by as much without a reason
 _FOLDS = 4
 _UP = np.cumprod(np.array([1] + [37] * 63, np.uint8), dtype=np.uint8)  # powers of 37 modulo 256 repeat after 64
@@ -75,7 +76,11 @@ def spread_windows(text: str | None, limit: int) -> list[bytes]:
 
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
-    """A dictionary trained on the samples; where they are too few to train on, the samples themselves."""
+    """A dictionary of what the samples repeat; where they are too few to train on, the samples themselves.
+
+    It holds a hundredth of the samples at most, as a larger one would also take in what occurs by chance.
+    """
+    size = max(256, min(size, sum(map(len, samples)) // _SHARE))
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
