@@ -38,6 +38,7 @@ _COMMON_BYTES, _OWN_BYTES = 16_384, 4_096
 _SHARE = 100
 _NOISE = 5                  # bytes; windows differ by as much without a reason
 _FOLDS = 4
+_KEPT_WINDOWS = 300_000     # savings remembered by a worker; they repeat in copies and common phrases
 _UP = np.cumprod(np.array([1] + [37] * 63, np.uint8), dtype=np.uint8)  # powers of 37 modulo 256 repeat after 64
 _DOWN = _UP[-np.arange(64)]                                            # and these are their inverses
 
@@ -106,14 +107,14 @@ def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) ->
 class ToxicityModel:
     def __init__(self, dictionaries: tuple[bytes, bytes], slope: float = 1.0, offset: float = 0.0):
         self.dictionaries, self.slope, self.offset = dictionaries, slope, offset
-        self._compressors = None
+        self._compressors, self._kept = None, {}
 
     def __reduce__(self):
         return ToxicityModel, (self.dictionaries, self.slope, self.offset)
 
     def _prepare(self) -> list:
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=256, dict_size=_COMMON_BYTES + _OWN_BYTES, min_match=6, strategy=zstandard.STRATEGY_LAZY2,
+            3, source_size=256, dict_size=_COMMON_BYTES + _OWN_BYTES, min_match=6, strategy=zstandard.STRATEGY_GREEDY,
             search_log=6, chain_log=16, hash_log=16, write_content_size=False, write_checksum=False, write_dict_id=False)
         self._compressors = []
         for content in self.dictionaries:
@@ -128,13 +129,16 @@ class ToxicityModel:
         By chance the sum varies with that root, so texts of all lengths compare.  0 if there is no window.
         """
         ordinary, toxic = self._compressors or self._prepare()
-        n = total = 0
+        kept, n, total = self._kept, 0, 0
         for window in windows:
-            window = _CARRIER + window + _CARRIER[:12]
-            saving = len(ordinary(window)) - len(toxic(window)) - _NOISE
+            saving = kept.get(window)
+            if saving is None:
+                whole = _CARRIER + window + _CARRIER[:12]
+                saving = max(0, len(ordinary(whole)) - len(toxic(whole)) - _NOISE)
+                if len(kept) < _KEPT_WINDOWS:
+                    kept[window] = saving
             n += 1
-            if saving > 0:
-                total += saving
+            total += saving
         return total / math.sqrt(max(1, n))
 
     def score(self, text: str | None) -> float:
