@@ -21,6 +21,8 @@ def sf_dir(name: str = "sf0.01") -> str:
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if v is None:
         return None
     if isinstance(v, float):

@@ -6,6 +6,7 @@ import pytest
 
 from dugout.plans import (
     analysis, careers, college, jobs, mlb_models, model_queries, npb, payroll, profiling, quality_gate, staging_queries,
+    totals,
 )
 from dugout.sources.tables import read_table
 from helpers import assert_same_rows, data_root, duck_connection, duck_rows, norm, spark_rows
@@ -35,6 +36,9 @@ CASES = [
     (careers.active_players_by_day, careers.ACTIVE_PLAYERS_BY_DAY_SQL),
     (careers.longest_team_runs, careers.LONGEST_TEAM_RUNS_SQL),
     (payroll.payroll_subtotals, payroll.PAYROLL_SUBTOTALS_SQL),
+    (totals.season_leaders, totals.SEASON_LEADERS_SQL),
+    (totals.salary_growth, totals.SALARY_GROWTH_SQL),
+    (totals.npb_player_careers, totals.NPB_PLAYER_CAREERS_SQL),
     (quality_gate.staging_quality_gate, quality_gate.STAGING_QUALITY_GATE_SQL),
 ]
 
