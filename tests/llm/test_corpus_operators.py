@@ -129,6 +129,15 @@ def test_bare_credentials_are_found_by_their_format(spark):
     assert {r.doc_id for r in found.collect()} == set(range(len(texts), len(texts) + len(bare)))
 
 
+def test_formats_are_learned_from_every_string_and_all_of_it(spark):
+    share_package(spark)
+    # Made-up credentials of 260 letters and then as many digits, each in a text with two ordinary strings.
+    texts = [f"token={'x' * (260 + i)}{'7' * 260} {'word' * (3 + i)} {'WORD' * (3 + i)}" for i in range(40)]
+    model = learn_formats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert model.credentials["assign"].per_character(["x" * 270 + "7" * 260]).min() > -0.2
+    assert model.ordinary.per_character(["word" * 12, "WORD" * 12]).min() > -0.5
+
+
 def test_words_and_addresses_are_no_credentials(spark):
     share_package(spark)
     rng = np.random.default_rng(4)
