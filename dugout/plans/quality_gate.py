@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.session import checkpoint_dir
 from dugout.sources.catalog import publish_tables
 from dugout.sources.tables import read_table
 
@@ -27,23 +29,36 @@ def unmatched_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 
 
 def contradicted_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that several different rows share.  Exact copies are one row, and NULL equals NULL."""
-    return rows.distinct().groupBy(*keys).agg(F.count("*").alias("versions")).filter("versions > 1").drop("versions")
+    """Keys that several different rows share.  Exact copies are one row, and NULL equals NULL.
+
+    Rows are told apart by 128 bits of hashes, so only keys and hashes are shuffled.  A hash skips NULLs, hence the flags.
+    """
+    content = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    hashed = rows.select(*keys, *[F.xxhash64(F.lit(i), *content).alias(f"hash_{i}") for i in (1, 2)])
+    ends = [end(f"hash_{i}").alias(f"{name}_{i}") for i in (1, 2) for name, end in (("least", F.min), ("most", F.max))]
+    return hashed.groupBy(*keys).agg(*ends).filter("least_1 <> most_1 or least_2 <> most_2").select(*keys)
+
+
+def _same_keys(columns: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"bad.{c}").eqNullSafe(F.col(f"rows.{c}")) for c in columns])
 
 
 def flag_rows(rows: DataFrame, problems: dict[str, DataFrame]) -> DataFrame:
     """Rows whose key is in at least one of the tables of bad keys, with ``problems`` naming those tables.
 
-    Only distinct keys are looked for, so the lists of bad keys are small in sound data and are sent to the rows.
-    Larger lists are joined by their keys, and adaptive execution splits a frequent one.
+    The bad keys are first looked up for the rows' key columns alone, each combination once.  The combinations with problems are
+    stored, so their size is known when whole rows meet them: a small list is sent to the rows, which then need no shuffle.
     """
-    flagged = rows
+    keys = list(dict.fromkeys(c for bad in problems.values() for c in bad.columns))
+    flagged = rows.select(*keys).distinct()
     for name, bad in problems.items():
-        keys = [F.col(f"bad.{c}").eqNullSafe(F.col(f"rows.{c}")) for c in bad.columns]
-        flagged = (flagged.alias("rows").join(bad.withColumn("found", F.lit(True)).alias("bad"), reduce(lambda a, b: a & b, keys), "left")
+        flagged = (flagged.alias("rows").join(bad.withColumn("found", F.lit(True)).alias("bad"), _same_keys(bad.columns), "left")
                    .select("rows.*", F.col("bad.found").alias(f"is_{name}")))
     named = F.array_compact(F.array(*[F.when(F.col(f"is_{name}"), name) for name in problems]))
-    return flagged.withColumn("problems", named).filter(F.size("problems") > 0).drop(*[f"is_{name}" for name in problems])
+    spark = rows.sparkSession
+    folder = f"{checkpoint_dir(spark)}/flagged-{uuid.uuid4().hex}"
+    flagged.select(*keys, named.alias("problems")).filter(F.size("problems") > 0).write.parquet(folder)
+    return rows.alias("rows").join(spark.read.parquet(folder).alias("bad"), _same_keys(keys)).select("rows.*", "bad.problems")
 
 
 def staging_quality_gate(spark: SparkSession, data_dir: str, database: str = "quarantine", root: str | None = None) -> DataFrame:

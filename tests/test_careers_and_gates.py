@@ -15,7 +15,7 @@ from dugout.operators.near_text import within_one_edit
 from dugout.operators.timeline import active_by_day, latest_known, unbroken_runs
 from dugout.plans import shared_players
 from dugout.plans.cross_league import cross_league_near_names
-from dugout.plans.quality_gate import GATE_KEYS, staging_quality_gate
+from dugout.plans.quality_gate import GATE_KEYS, contradicted_keys, flag_rows, staging_quality_gate
 from dugout.sources.catalog import publish_tables
 from dugout.sources.tables import read_table
 from helpers import sf_dir
@@ -103,6 +103,18 @@ def test_the_gate_stores_whole_rows_with_their_problems(spark):
         assert {(table, r.p): r["count"] for r in found} == {k: n for k, n in counts.items() if k[0] == table}
 
 
+def test_whole_rows_are_not_shuffled_to_flag_few_of_them(spark):
+    rows = spark.createDataFrame([("a", 1, None, "x"), ("a", 1, "x", None), ("b", 1, "x", "x"), ("b", 1, "x", "x"), (None, 2, "y", "x"),
+                                  (None, 2, "y", "z"), ("c", 3, "x", "x")], "k string, year int, note string, more string")
+    bad = spark.createDataFrame([("c",), (None,)], "k string")
+    found = flag_rows(rows, {"listed": bad, "conflicting": contradicted_keys(rows, ["k", "year"])})
+    assert sorted((r.k or "", r.note or "", r.problems) for r in found.collect()) == [
+        ("", "y", ["listed", "conflicting"]), ("", "y", ["listed", "conflicting"]), ("a", "", ["conflicting"]), ("a", "x", ["conflicting"]),
+        ("c", "x", ["listed"])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 RELEASE = "k string, year int, pay long, note string"
 
 
