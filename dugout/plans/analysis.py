@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators.components import connected_components
+from dugout.operators.components import component_roots
 from dugout.operators.profile import grouped_quantiles, heavy_hitters
 from dugout.operators.regression import least_squares
 from dugout.plans.cross_league import full_name
 from dugout.plans.mlb_models import MlbModels
+from dugout.session import checkpoint_dir
 from dugout.sources.tables import read_table
 
 
@@ -29,26 +30,34 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected identities of US and Japanese player ids linked by exact full-name matches.
-
-    The graph links each id to its full names (one edge per id and name), so a
-    name shared by many ids adds one edge per id rather than one per pair.
-    """
+    """Connected identities of US and Japanese player ids linked by exact full-name matches."""
     us = (read_table(spark, data_dir, "people")
           .select(F.concat(F.lit("US:"), F.col("playerID")).alias("node"),
-                  full_name("nameFirst", "nameLast").alias("name"))
-          .filter(F.col("node").isNotNull() & F.col("name").isNotNull()).distinct())
+                  full_name("nameFirst", "nameLast").alias("name"), F.lit(True).alias("us")))
     jp = (read_table(spark, data_dir, "npb_batters")
           .select(F.concat(F.lit("JP:"), F.col("PlayerID")).alias("node"),
-                  full_name("FName", "LName").alias("name"))
-          .filter(F.col("node").isNotNull() & F.col("name").isNotNull()).distinct())
-    shared = us.select("name").intersect(jp.select("name"))
-    links = us.unionAll(jp).join(shared, "name", "left_semi")
-    edges = links.select(F.col("node").alias("src"), F.concat(F.lit("name:"), F.col("name")).alias("dst"))
-    labels = links.select(F.col("node").alias("vertex"), F.col("node").alias("label")).distinct()
-    comp = connected_components(edges, labels).join(labels.select("vertex"), "vertex", "left_semi")
+                  full_name("FName", "LName").alias("name"), F.lit(False).alias("us")))
+    known = us.unionAll(jp).filter(F.col("node").isNotNull() & F.col("name").isNotNull())
+    shared = known.groupBy("name").agg(F.bool_or("us").alias("us"), F.bool_and("us").alias("only_us")).filter("us and not only_us")
+    comp = identities(known.join(shared, "name", "left_semi").select("node", "name").distinct())
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("vertex").alias("node"), "component", "size")
+    return comp.join(sizes, "component").select("node", "component", "size")
+
+
+def identities(links: DataFrame) -> DataFrame:
+    """(node, component) from distinct (node, name): nodes that share a name, directly or through others, are one component.
+
+    The least node of a name stands for all of its nodes.  So only nodes with several names link anything further, and the
+    graph that is searched for components grows with the names, not with the nodes.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.checkpoint()
+    first = links.groupBy("name").agg(F.min("node").alias("first"))
+    firsts = links.join(first, "name").select("node", "first").distinct().checkpoint()
+    least = firsts.groupBy("node").agg(F.min("first").alias("least"))
+    edges = firsts.join(least, "node").filter("first <> least").select(F.col("first").alias("src"), F.col("least").alias("dst")).distinct()
+    roots = component_roots(edges).withColumnRenamed("vertex", "least")
+    return least.join(roots, "least", "left").select("node", F.coalesce("root", "least").alias("component"))
 
 
 SALARY_FEATURES = ["H", "HR", "RBI", "BB", "SO", "SB", "yearID"]

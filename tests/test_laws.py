@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.operators.components import component_roots
 from dugout.plans import analysis, cross_league, model_queries, npb, players, profiling
 from helpers import data_root, duck_connection
 
@@ -199,3 +200,19 @@ def test_stat_line_lookup_without_a_match(spark):
 def test_rows_in_season_without_the_season(spark):
     from helpers import sf_dir
     assert [tuple(r) for r in model_queries.rows_in_season(spark, sf_dir("sf0.001"), season=1700).collect()] == [(0,)]
+
+
+def test_identities_search_links_between_names_only(spark, monkeypatch):
+    # All ids and names are made up for the test.
+    links = [(f"US:{i:03}", "Ann Lee") for i in range(50)] + [
+        ("JP:7", "Ann Lee"), ("JP:7", "Bo Ray"), ("US:900", "Bo Ray"), ("US:900", "Cy Fox"), ("JP:8", "Cy Fox"), ("JP:9", "Di Orr"), ("US:901", "Di Orr")]
+    searched = []
+
+    def search(edges):
+        searched.append(edges.count())
+        return component_roots(edges)
+
+    monkeypatch.setattr(analysis, "component_roots", search)
+    got = dict(analysis.identities(spark.createDataFrame(links, "node string, name string")).collect())
+    assert got == {node: "JP:9" if name == "Di Orr" else "JP:7" for node, name in links}
+    assert searched[0] <= 2
