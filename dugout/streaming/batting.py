@@ -35,6 +35,18 @@ def read_batting_stream(spark: SparkSession, source: str, files_per_trigger: int
     return reader.parquet(source)
 
 
+def last_per_key(batch: DataFrame) -> DataFrame:
+    """The last row of each key in arrival order, as a row of the batters table.
+
+    Rows are dealt out by their key before they are sorted.  A task that reads files gets as many rows as fit in them, which
+    are far too many to sort when the files are well compressed.
+    """
+    latest_first = Window.partitionBy(*BATTER_KEY).orderBy(F.col("__file").desc(), F.col("__pos").desc())
+    return (batch.withColumn("__pos", F.monotonically_increasing_id()).repartition(*BATTER_KEY)
+            .withColumn("__rn", F.row_number().over(latest_first)).filter("__rn = 1")
+            .select(*BATTER_COLUMNS).withColumn("pysID", composite_key(*BATTER_KEY)))
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     trig = trigger or {"availableNow": True}
     return writer.trigger(**trig).start()
@@ -92,10 +104,7 @@ def batting_stream_upsert(spark: SparkSession, source: str, checkpoint: str, tab
         "__file", F.input_file_name())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("__pos", F.monotonically_increasing_id())
-        latest_first = Window.partitionBy(*BATTER_KEY).orderBy(F.col("__file").desc(), F.col("__pos").desc())
-        incoming = (batch.withColumn("__rn", F.row_number().over(latest_first)).filter("__rn = 1")
-                    .select(*BATTER_COLUMNS).withColumn("pysID", composite_key(*BATTER_KEY))).checkpoint()
+        incoming = last_per_key(batch).checkpoint()
         seasons = [r.yearID for r in incoming.select("yearID").distinct().collect()]
         current = _current_seasons(spark, table_path, before=batch_id, seasons=seasons)
         merged = incoming

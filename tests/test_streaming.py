@@ -187,3 +187,12 @@ def test_salary_dedup_over_a_whole_table(spark, tmp_dir):
         q.stop()
     expected = duck_rows(duck_connection(folder), MODEL_SALARIES_SQL)
     assert_same_rows(spark_rows(salaries.read_salaries_table(spark, out)), expected)
+
+
+def test_arriving_batting_lines_are_sorted_only_after_they_are_dealt_out(spark, tmp_dir):
+    source = os.path.join(tmp_dir, "arrived")
+    spark.createDataFrame([bat("a", 2000, 1, "BOS", 5)], staging_schema("batting")).write.parquet(source)
+    rows = batting.convert_batting(spark.read.schema(staging_schema("batting")).parquet(source)).withColumn("__file", F.input_file_name())
+    plan = batting.last_per_key(rows)._jdf.queryExecution().executedPlan().toString()
+    reading = plan.split("Exchange")[-1]
+    assert "Scan parquet" in reading and "Sort" not in reading
