@@ -44,3 +44,16 @@ def test_rows_with_a_missing_key_part_pass_through_alone(spark):
                          model_salaries(salaries))
     got = Counter((r.stint, r.b_R, r.p_SO, r.f_POS) for r in stats.collect())
     assert got == Counter({(None, 3, None, None): 1, (None, None, 2, None): 1, (1, None, None, "C"): 1})
+
+
+def test_joined_lines_are_never_shuffled(spark):
+    lines = {t: rows(spark, t, []) for t in ("batting", "pitching", "fielding", "salaries")}
+    models = (model_batters(lines["batting"]), model_pitchers(lines["pitching"]), model_fielders(lines["fielding"]), model_salaries(lines["salaries"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = player_stats(*models)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    assert plan.split("Exchange")[0].count("SortMergeJoin [playerID") == 3
