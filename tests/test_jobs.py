@@ -228,3 +228,13 @@ def test_stored_models_are_bucketed_and_join_without_exchanging_sides(spark):
     wide = [line for line in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan) if "stint" in line]
     assert len(wide) <= 1
     assert plan.count("SortMergeJoin") >= 3
+
+
+def test_each_bucket_of_a_model_is_made_by_its_own_task(spark, tmp_dir):
+    for table in ("people", "teams", "batting", "pitching", "fielding", "salaries"):
+        values = [F.lit(None).cast("date") if f.dataType.typeName() == "date" else F.col("id").cast(f.dataType) for f in staging_schema(table)]
+        spark.range(100).select(*[v.alias(f.name) for v, f in zip(values, staging_schema(table))]).write.parquet(f"{tmp_dir}/{table}.parquet")
+    jobs.mlb_model_build(spark, tmp_dir, database="t_bucket_tasks", buckets=4)
+    for table in ("batters", "pitchers", "fielders", "salaries"):
+        files = [os.path.basename(f) for f in spark.table(f"t_bucket_tasks.{table}").inputFiles()]
+        assert len(files) == len({f.split("-")[1] for f in files}) == 4
